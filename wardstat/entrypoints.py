@@ -10,8 +10,9 @@ return what they wrote).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardstat.plans import encounters, insights, kpis
+from wardstat.plans import audits, encounters, insights, kpis
 from wardstat.sources.tables import EncounterTables
 
 
@@ -181,3 +182,80 @@ def efficiency_scatter(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_by_age(spark: SparkSession, root: str) -> DataFrame:
     return insights.rate_by_age(kpis.readmission_by_age(_weighted(spark, root)))
+
+
+# Audits, profiles and validation
+
+
+def labelled_encounters(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.labelled_encounters(t.clean(), t.code_lookup())
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.column_profile(EncounterTables(spark, root).raw())
+
+
+def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.approx_column_profile(EncounterTables(spark, root).raw())
+
+
+def numeric_range_profile(spark: SparkSession, root: str) -> DataFrame:
+    return audits.numeric_range_profile(EncounterTables(spark, root).raw())
+
+
+def duplicate_encounter_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_encounter_keys(EncounterTables(spark, root).raw())
+
+
+def duplicate_cleaned_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audits.duplicate_cleaned_keys(EncounterTables(spark, root).clean())
+
+
+def repeat_patients(spark: SparkSession, root: str) -> DataFrame:
+    return audits.repeat_patients(EncounterTables(spark, root).clean())
+
+
+def admission_join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.admission_join_coverage(encounters.standardize_encounters(t.clean()), t.code_lookup())
+
+
+def raw_recovery_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.raw_recovery_coverage(t.clean(), t.raw())
+
+
+def reconcile_kpi_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    std = encounters.standardize_encounters(t.clean())
+    weighted = encounters.enriched_weights(std, t.raw())
+    clean_rows = t.clean().agg(F.count(F.lit(1)).alias("source_rows"))
+    enriched_rows = weighted.agg(F.sum("weight").alias("source_rows"))
+    return audits.reconcile_counts(
+        [
+            ("avg_length_of_stay_by_department", kpis.avg_length_of_stay_by_department(std), "total_visits", clean_rows),
+            (
+                "patient_volume_by_admission_type",
+                kpis.patient_volume_by_admission_type(std, t.code_lookup()),
+                "total_visits",
+                clean_rows,
+            ),
+            ("readmission_by_age", kpis.readmission_by_age(weighted), "total_patients", enriched_rows),
+            ("readmission_by_insulin", kpis.readmission_by_insulin(weighted), "total_patients", enriched_rows),
+        ]
+    )
+
+
+def file_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.file_row_reconciliation(t.landing_files(), t.raw())
+
+
+def quarantine_bad_raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.quarantine_bad_raw_lines(t.raw(), t.code_lookup())
+
+
+def specialty_variants(spark: SparkSession, root: str) -> DataFrame:
+    return audits.specialty_variants(EncounterTables(spark, root).raw())

@@ -237,3 +237,255 @@ SELECT medical_specialty, count(*) AS stay_count,
        quantile_disc(time_in_hospital, 0.5) AS median_stay_days
 FROM stays GROUP BY medical_specialty
 """
+
+# Raw layer views
+
+RAW_TEXT_COLUMNS = (
+    "encounter_id patient_nbr race gender age weight admission_type_id discharge_disposition_id "
+    "admission_source_id time_in_hospital payer_code medical_specialty num_lab_procedures num_procedures "
+    "num_medications number_outpatient number_emergency number_inpatient diag_1 diag_2 diag_3 "
+    "number_diagnoses max_glu_serum A1Cresult metformin glipizide glyburide pioglitazone rosiglitazone "
+    "insulin change diabetesMed readmitted"
+).split()
+_BIGINT_COLS = ("encounter_id", "patient_nbr")
+_INT_COLS = (
+    "admission_type_id discharge_disposition_id admission_source_id num_lab_procedures num_procedures "
+    "num_medications number_outpatient number_emergency number_inpatient number_diagnoses"
+).split()
+
+
+def _typed(col: str) -> str:
+    if col in _BIGINT_COLS:
+        return f"{int_text(col, 'BIGINT')} AS {col}"
+    if col in _INT_COLS:
+        return f"{int_text(col)} AS {col}"
+    if col == "time_in_hospital":
+        return f"{dec_text(col)} AS {col}"
+    return f'"{col}"'
+
+
+TYPED_RAW_ENCOUNTERS_SQL = (
+    "SELECT " + ", ".join(_typed(c) for c in RAW_TEXT_COLUMNS) + ", file_id, ingested_at FROM encounter_raw"
+)
+
+CLEANED_SELECT = f"""
+{int_text('encounter_id', 'BIGINT')} AS encounter_id, {int_text('patient_nbr', 'BIGINT')} AS patient_nbr,
+gender, admission_type_id,
+{int_text('discharge_disposition_id')} AS discharge_disposition_id,
+{int_text('admission_source_id')} AS admission_source_id,
+time_in_hospital, medical_specialty,
+{int_text('num_lab_procedures')} AS num_lab_procedures, {int_text('num_procedures')} AS num_procedures,
+{int_text('num_medications')} AS num_medications, {int_text('number_outpatient')} AS number_outpatient,
+{int_text('number_emergency')} AS number_emergency, {int_text('number_inpatient')} AS number_inpatient,
+readmitted
+"""
+
+VALID_RAW = f"SELECT * FROM encounter_raw WHERE regexp_matches(encounter_id, '{INTEGER_RE}')"
+
+BUILD_CLEANED_LAYER_ROWS_SQL = f"SELECT {CLEANED_SELECT} FROM ({VALID_RAW})"
+
+CLEAN_COLUMN_LIST = (
+    "encounter_id, patient_nbr, gender, admission_type_id, discharge_disposition_id, admission_source_id, "
+    "time_in_hospital, medical_specialty, num_lab_procedures, num_procedures, num_medications, "
+    "number_outpatient, number_emergency, number_inpatient, readmitted"
+)
+
+LATEST_ENCOUNTER_VERSIONS_SQL = f"""
+WITH lines AS (SELECT {CLEANED_SELECT}, file_id, ingested_at FROM ({VALID_RAW})),
+ranked AS (
+  SELECT *, count(DISTINCT file_id) OVER (PARTITION BY encounter_id) AS versions,
+         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at DESC, file_id DESC) AS rn
+  FROM lines)
+SELECT {CLEAN_COLUMN_LIST}, file_id, ingested_at, versions FROM ranked WHERE rn = 1
+"""
+
+RESEND_CHANGES_SQL = f"""
+WITH lines AS (
+  SELECT {int_text('encounter_id', 'BIGINT')} AS encounter_id, file_id, ingested_at, readmitted, time_in_hospital
+  FROM ({VALID_RAW})),
+ranked AS (
+  SELECT *, count(DISTINCT file_id) OVER (PARTITION BY encounter_id) AS files,
+         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at ASC, file_id ASC) AS first_rn,
+         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at DESC, file_id DESC) AS last_rn
+  FROM lines),
+f AS (SELECT * FROM ranked WHERE first_rn = 1 AND files >= 2),
+l AS (SELECT * FROM ranked WHERE last_rn = 1 AND files >= 2)
+SELECT f.encounter_id, f.readmitted AS first_readmitted, l.readmitted AS latest_readmitted,
+       f.time_in_hospital AS first_time_in_hospital, l.time_in_hospital AS latest_time_in_hospital,
+       f.readmitted IS DISTINCT FROM l.readmitted AS outcome_changed
+FROM f JOIN l ON f.encounter_id = l.encounter_id
+"""
+
+DEPARTMENT_KPI_DRIFT_SQL = f"""
+WITH snap AS (
+  SELECT medical_specialty, count(*) AS v, count(*) FILTER (WHERE {R30}) AS r
+  FROM ({STANDARDIZED}) GROUP BY 1),
+cur AS (
+  SELECT CASE WHEN medical_specialty IS NULL OR medical_specialty = '?' THEN 'Unknown'
+              ELSE trim(medical_specialty, ' ') END AS medical_specialty,
+         count(*) AS v, count(*) FILTER (WHERE {R30}) AS r
+  FROM ({LATEST_ENCOUNTER_VERSIONS_SQL}) GROUP BY 1),
+j AS (
+  SELECT coalesce(s.medical_specialty, c.medical_specialty) AS medical_specialty,
+         coalesce(s.v, 0) AS snapshot_visits, coalesce(c.v, 0) AS current_visits,
+         {pct('s.r', 's.v')} AS snapshot_rate_pct, {pct('c.r', 'c.v')} AS current_rate_pct
+  FROM snap s FULL OUTER JOIN cur c ON s.medical_specialty = c.medical_specialty)
+SELECT medical_specialty, CAST(snapshot_visits AS BIGINT) AS snapshot_visits,
+       CAST(current_visits AS BIGINT) AS current_visits, snapshot_rate_pct, current_rate_pct,
+       {half_up('current_rate_pct - snapshot_rate_pct', 1)} AS rate_change_pct
+FROM j
+"""
+
+LABELLED_ENCOUNTERS_SQL = f"""
+WITH c AS (
+  SELECT encounter_id, {int_text('admission_type_id')} AS admission_type_id,
+         discharge_disposition_id, admission_source_id FROM encounter_clean),
+adm AS (SELECT DISTINCT code, label FROM code_lookup WHERE code_set = 'admission_type'),
+dd AS (SELECT DISTINCT code, label FROM code_lookup WHERE code_set = 'discharge_disposition'),
+src AS (SELECT DISTINCT code, label FROM code_lookup WHERE code_set = 'admission_source')
+SELECT c.encounter_id, c.admission_type_id, adm.label AS admission_type,
+       c.discharge_disposition_id, dd.label AS discharge_disposition,
+       c.admission_source_id, src.label AS admission_source
+FROM c LEFT JOIN adm ON c.admission_type_id = adm.code
+       LEFT JOIN dd ON c.discharge_disposition_id = dd.code
+       LEFT JOIN src ON c.admission_source_id = src.code
+"""
+
+DUPLICATE_CLEANED_KEYS_SQL = """
+SELECT encounter_id, count(*) AS row_count FROM encounter_clean GROUP BY 1 HAVING count(*) > 1
+"""
+
+REPEAT_PATIENTS_SQL = """
+SELECT patient_nbr, count(*) AS row_count, count(DISTINCT encounter_id) AS encounter_count
+FROM encounter_clean WHERE patient_nbr IS NOT NULL GROUP BY 1 HAVING count(*) > 1
+"""
+
+DUPLICATE_ENCOUNTER_KEYS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM encounter_raw WHERE encounter_id IS NOT NULL),
+n AS (SELECT encounter_id, count(*) AS line_count, count(DISTINCT file_id) AS file_count
+      FROM encounter_raw WHERE encounter_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1),
+d AS (SELECT encounter_id, count(*) AS distinct_line_count FROM lines GROUP BY 1)
+SELECT n.encounter_id, n.line_count, n.file_count, d.distinct_line_count
+FROM n JOIN d ON n.encounter_id = d.encounter_id
+"""
+
+ADMISSION_JOIN_COVERAGE_SQL = f"""
+WITH j AS (
+  SELECT s.admission_type_id, d.label
+  FROM ({STANDARDIZED}) s LEFT JOIN ({ADMISSION_DIM}) d ON s.admission_type_id = d.code)
+SELECT count(*) AS total_rows, count(*) FILTER (WHERE label IS NOT NULL) AS matched_rows,
+       count(*) FILTER (WHERE admission_type_id IS NULL) AS unparsed_rows,
+       count(*) - count(*) FILTER (WHERE label IS NOT NULL) AS unmatched_rows,
+       CAST(count(*) FILTER (WHERE label IS NOT NULL) AS DOUBLE) / NULLIF(count(*), 0) AS matched_share
+FROM j
+"""
+
+RAW_LINES_PER_ENCOUNTER = f"""
+SELECT {int_text('encounter_id', 'BIGINT')} AS encounter_id, count(*) AS lines
+FROM ({VALID_RAW}) GROUP BY 1
+"""
+
+RAW_RECOVERY_COVERAGE_SQL = f"""
+WITH j AS (
+  SELECT coalesce(r.lines, 0) AS lines
+  FROM encounter_clean c LEFT JOIN ({RAW_LINES_PER_ENCOUNTER}) r ON c.encounter_id = r.encounter_id)
+SELECT count(*) AS clean_rows, count(*) FILTER (WHERE lines >= 1) AS matched_rows,
+       count(*) FILTER (WHERE lines = 0) AS unmatched_rows,
+       count(*) FILTER (WHERE lines >= 2) AS multi_matched_rows,
+       CAST(coalesce(sum(greatest(lines, 1)), 0) AS BIGINT) AS enriched_rows
+FROM j
+"""
+
+RECONCILE_KPI_COUNTS_SQL = f"""
+SELECT 'avg_length_of_stay_by_department' AS table_name,
+       CAST((SELECT sum(total_visits) FROM ({AVG_LENGTH_OF_STAY_BY_DEPARTMENT_SQL})) AS BIGINT) AS kpi_total,
+       (SELECT count(*) FROM encounter_clean) AS source_rows
+UNION ALL
+SELECT 'patient_volume_by_admission_type',
+       CAST((SELECT sum(total_visits) FROM ({PATIENT_VOLUME_BY_ADMISSION_TYPE_SQL})) AS BIGINT),
+       (SELECT count(*) FROM encounter_clean)
+UNION ALL
+SELECT 'readmission_by_age',
+       CAST((SELECT sum(total_patients) FROM ({READMISSION_BY_AGE_SQL})) AS BIGINT),
+       (SELECT count(*) FROM ({ENRICHED}))
+UNION ALL
+SELECT 'readmission_by_insulin',
+       CAST((SELECT sum(total_patients) FROM ({READMISSION_BY_INSULIN_SQL})) AS BIGINT),
+       (SELECT count(*) FROM ({ENRICHED}))
+"""
+RECONCILE_KPI_COUNTS_SQL = f"SELECT *, kpi_total = source_rows AS balanced FROM ({RECONCILE_KPI_COUNTS_SQL})"
+
+FILE_ROW_RECONCILIATION_SQL = f"""
+WITH per_file AS (
+  SELECT file_id, count(*) AS landed_lines,
+         count(*) FILTER (WHERE regexp_matches(encounter_id, '{INTEGER_RE}')) AS valid_lines,
+         count(DISTINCT {int_text('encounter_id', 'BIGINT')}) AS distinct_encounters
+  FROM encounter_raw GROUP BY file_id)
+SELECT l.file_id, l.declared_rows,
+       CAST(coalesce(p.landed_lines, 0) AS BIGINT) AS landed_lines,
+       CAST(coalesce(p.valid_lines, 0) AS BIGINT) AS valid_lines,
+       CAST(coalesce(p.distinct_encounters, 0) AS BIGINT) AS distinct_encounters,
+       CASE WHEN l.purged_at IS NOT NULL THEN 'purged'
+            WHEN l.declared_rows IS NULL THEN 'undeclared'
+            WHEN l.declared_rows = coalesce(p.distinct_encounters, 0) THEN 'match'
+            ELSE 'mismatch' END AS status
+FROM landing_files l LEFT JOIN per_file p ON l.file_id = p.file_id
+"""
+
+QUARANTINE_BAD_RAW_LINES_SQL = f"""
+WITH r AS (
+  SELECT e.encounter_id, e.file_id, e.ingested_at, e.time_in_hospital, e.admission_type_id, d.label
+  FROM encounter_raw e LEFT JOIN ({ADMISSION_DIM}) d ON {int_text('e.admission_type_id')} = d.code),
+c AS (
+  SELECT encounter_id, file_id, ingested_at,
+         CASE WHEN encounter_id IS NULL OR NOT regexp_matches(encounter_id, '{INTEGER_RE}') THEN 'bad_encounter_id'
+              WHEN time_in_hospital IS NOT NULL AND time_in_hospital <> '?'
+                   AND (NOT regexp_matches(time_in_hospital, '{DECIMAL_RE}') OR {dec_text('time_in_hospital')} < 0)
+                THEN 'bad_length_of_stay'
+              WHEN admission_type_id IS NOT NULL AND label IS NULL THEN 'unlabelled_admission_type'
+         END AS reason
+  FROM r)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+SPECIALTY_VARIANTS_SQL = r"""
+WITH v AS (
+  SELECT medical_specialty AS raw_value, count(*) AS lines,
+         lower(regexp_replace(medical_specialty, '^[ \t\x{00A0}]+|[ \t\x{00A0}]+$', '', 'g')) AS folded_value
+  FROM encounter_raw WHERE medical_specialty IS NOT NULL GROUP BY 1)
+SELECT folded_value, raw_value, lines FROM v
+WHERE folded_value IN (SELECT folded_value FROM v GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+RAW_COLUMNS = (*RAW_TEXT_COLUMNS, "file_id", "ingested_at")
+
+
+def _profile_part(col: str) -> str:
+    missing = f'"{col}" IS NULL' + (f" OR \"{col}\" = '?'" if col in RAW_TEXT_COLUMNS else "")
+    return (
+        f"SELECT '{col}' AS column_name, count(*) AS row_count, "
+        f"count(*) FILTER (WHERE {missing}) AS missing_count, "
+        f"CAST(count(*) FILTER (WHERE {missing}) AS DOUBLE) / NULLIF(count(*), 0) AS missing_share, "
+        f'count(DISTINCT CASE WHEN NOT ({missing}) THEN "{col}" END) AS distinct_count FROM encounter_raw'
+    )
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_part(c) for c in RAW_COLUMNS)
+
+NUMERIC_TEXT_COLUMNS = (
+    "time_in_hospital admission_type_id discharge_disposition_id admission_source_id num_lab_procedures "
+    "num_procedures num_medications number_outpatient number_emergency number_inpatient number_diagnoses"
+).split()
+
+
+def _range_part(col: str) -> str:
+    value = dec_text(col)
+    return (
+        f"SELECT '{col}' AS column_name, count({value}) AS parsed_count, "
+        f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} <> '?' AND NOT regexp_matches({col}, '{DECIMAL_RE}')) "
+        f"AS unparsed_count, min({value}) AS min_value, max({value}) AS max_value, "
+        f"count(*) FILTER (WHERE {value} < 0) AS negative_count FROM encounter_raw"
+    )
+
+
+NUMERIC_RANGE_PROFILE_SQL = "\nUNION ALL\n".join(_range_part(c) for c in NUMERIC_TEXT_COLUMNS)
