@@ -290,11 +290,17 @@ CLEAN_COLUMN_LIST = (
     "number_outpatient, number_emergency, number_inpatient, readmitted"
 )
 
+# Lines of one encounter with equal ingested_at and file_id but different fields:
+# the greatest version wins, comparing fields in stored order with NULL lowest.
+LATEST_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST" for c in CLEAN_COLUMN_LIST.split(", ") if c != "encounter_id"
+)
+
 LATEST_ENCOUNTER_VERSIONS_SQL = f"""
 WITH lines AS (SELECT {CLEANED_SELECT}, file_id, ingested_at FROM ({VALID_RAW})),
 ranked AS (
   SELECT *, count(DISTINCT file_id) OVER (PARTITION BY encounter_id) AS versions,
-         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at DESC, file_id DESC) AS rn
+         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at DESC, file_id DESC, {LATEST_TIE_BREAK}) AS rn
   FROM lines)
 SELECT {CLEAN_COLUMN_LIST}, file_id, ingested_at, versions FROM ranked WHERE rn = 1
 """
@@ -305,8 +311,8 @@ WITH lines AS (
   FROM ({VALID_RAW})),
 ranked AS (
   SELECT *, count(DISTINCT file_id) OVER (PARTITION BY encounter_id) AS files,
-         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at ASC, file_id ASC) AS first_rn,
-         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at DESC, file_id DESC) AS last_rn
+         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at ASC, file_id ASC, readmitted ASC NULLS FIRST, time_in_hospital ASC NULLS FIRST) AS first_rn,
+         row_number() OVER (PARTITION BY encounter_id ORDER BY ingested_at DESC, file_id DESC, readmitted DESC NULLS LAST, time_in_hospital DESC NULLS LAST) AS last_rn
   FROM lines),
 f AS (SELECT * FROM ranked WHERE first_rn = 1 AND files >= 2),
 l AS (SELECT * FROM ranked WHERE last_rn = 1 AND files >= 2)
