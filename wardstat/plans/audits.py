@@ -218,7 +218,7 @@ def raw_lines_per_encounter(raw: DataFrame) -> DataFrame:
     """(encounter_id, lines) over raw lines with an integer encounter id."""
     return (
         valid_raw_lines(raw)
-        .select(encounter_key(raw).alias("encounter_id"))
+        .select(encounter_key().alias("encounter_id"))
         .groupBy("encounter_id")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -270,7 +270,7 @@ def file_row_reconciliation(landing: DataFrame, raw: DataFrame) -> DataFrame:
     per_file = raw.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("landed_lines"),
         F.count_if(is_integer_text("encounter_id")).alias("valid_lines"),
-        F.count_distinct(encounter_key(raw)).alias("distinct_encounters"),
+        F.count_distinct(encounter_key()).alias("distinct_encounters"),
     )
     joined = landing.select("file_id", "declared_rows", "purged_at").join(per_file, "file_id", "left")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("landed_lines", "valid_lines", "distinct_encounters")}

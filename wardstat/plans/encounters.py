@@ -46,9 +46,9 @@ STANDARDIZED_COLUMNS = (
 LOAD_COLUMNS = ("file_id", "ingested_at")
 
 
-def encounter_key(raw: DataFrame) -> F.Column:
+def encounter_key() -> F.Column:
     """The raw line's encounter id as a bigint; NULL for headers, truncated and junk ids."""
-    return parse_integer(raw["encounter_id"], "bigint")
+    return parse_integer("encounter_id", "bigint")
 
 
 def valid_raw_lines(raw: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def standardize_encounters(clean: DataFrame) -> DataFrame:
 def recovered_attributes(raw: DataFrame) -> DataFrame:
     """(encounter_id, age, insulin) of every raw line with an integer encounter id."""
     return valid_raw_lines(raw).select(
-        encounter_key(raw).alias("encounter_id"),
+        encounter_key().alias("encounter_id"),
         trim_spaces("age").alias("age"),
         fill_missing("insulin").alias("insulin"),
     )
@@ -187,7 +187,7 @@ def latest_encounter_versions(raw: DataFrame) -> DataFrame:
 def resend_changes(raw: DataFrame) -> DataFrame:
     """First and latest outcome and stay of each encounter re-sent in another file."""
     valid = valid_raw_lines(raw).select(
-        encounter_key(raw).alias("encounter_id"),
+        encounter_key().alias("encounter_id"),
         "ingested_at",
         "file_id",
         "readmitted",
