@@ -9,11 +9,16 @@ return what they wrote).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.plans import audits, encounters, insights, kpis
-from wardstat.sources.tables import EncounterTables
+from wardstat.plans import audits, encounters, insights, jobs, kpis, upsert
+from wardstat.session import shared_dir
+from wardstat.sources.tables import EncounterTables, table_path
+from wardstat.streaming import jobs as streams
 
 
 def _std(spark: SparkSession, root: str) -> DataFrame:
@@ -259,3 +264,85 @@ def quarantine_bad_raw_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def specialty_variants(spark: SparkSession, root: str) -> DataFrame:
     return audits.specialty_variants(EncounterTables(spark, root).raw())
+
+
+# Jobs that write and register tables. Outputs go under the session's shared
+# folder (spark.checkpoint.dir), in a subfolder per job and input root.
+
+
+def _job_root(spark: SparkSession, job: str, root: str) -> str:
+    tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{job}/{tag}"
+
+
+def build_cleaned_layer(spark: SparkSession, root: str) -> DataFrame:
+    name = jobs.build_cleaned_layer(
+        spark, EncounterTables(spark, root).raw(), _job_root(spark, "cleaned_layer", root), "cleaned"
+    )
+    return spark.table(name)
+
+
+def operational_kpi_job(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return jobs.operational_kpi_job(spark, t.clean(), t.code_lookup(), _job_root(spark, "curated", root), "curated")
+
+
+def readmission_kpi_job(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return jobs.readmission_kpi_job(spark, t.clean(), t.raw(), _job_root(spark, "curated", root), "curated")
+
+
+def raw_to_curated_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return jobs.raw_to_curated_refresh(spark, t.raw(), t.code_lookup(), _job_root(spark, "refresh", root), "refreshed")
+
+
+def register_layer_tables(spark: SparkSession, root: str) -> DataFrame:
+    names = ("encounter_raw", "encounter_clean", "landing_files", "code_lookup")
+    return jobs.register_layer_tables(spark, {n: table_path(root, n) for n in names}, "layer")
+
+
+def versioned_curated_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return jobs.versioned_curated_snapshot(
+        spark, t.clean(), t.raw(), t.code_lookup(), _job_root(spark, "versioned", root), "curated_versions"
+    )
+
+
+def kpi_quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    report = jobs.gated_publication(
+        spark, t.clean(), t.raw(), t.code_lookup(), _job_root(spark, "gated", root), "curated_gated"
+    )
+    return report.drop("run")
+
+
+def cleaned_layer_upsert(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return upsert.upsert_cleaned(spark, t.clean(), t.raw(), _job_root(spark, "upsert", root))
+
+
+# Streams over the landed raw lines, run until everything landed is processed.
+
+
+def stream_raw_to_cleaned(spark: SparkSession, root: str) -> DataFrame:
+    base = _job_root(spark, "stream_cleaned", root)
+    return streams.stream_raw_to_cleaned(spark, table_path(root, "encounter_raw"), f"{base}/sink", f"{base}/checkpoint")
+
+
+def stream_department_counts(spark: SparkSession, root: str) -> DataFrame:
+    base = _job_root(spark, "stream_departments", root)
+    return streams.stream_department_counts(spark, table_path(root, "encounter_raw"), f"{base}/sink", f"{base}/checkpoint")
+
+
+def stream_daily_landing_volume(spark: SparkSession, root: str) -> DataFrame:
+    base = _job_root(spark, "stream_volume", root)
+    return streams.stream_daily_landing_volume(spark, table_path(root, "encounter_raw"), f"{base}/sink", f"{base}/checkpoint")
+
+
+def event_driven_curated_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    base = _job_root(spark, "event_refresh", root)
+    return streams.event_driven_curated_refresh(
+        spark, table_path(root, "encounter_raw"), t.clean(), t.raw(), t.code_lookup(), base, f"{base}/checkpoint"
+    )

@@ -495,3 +495,67 @@ def _range_part(col: str) -> str:
 
 
 NUMERIC_RANGE_PROFILE_SQL = "\nUNION ALL\n".join(_range_part(c) for c in NUMERIC_TEXT_COLUMNS)
+
+CLEANED_LAYER_UPSERT_SQL = f"""
+WITH lines AS (SELECT {CLEANED_SELECT}, file_id, ingested_at FROM ({VALID_RAW})),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY encounter_id
+                                 ORDER BY ingested_at DESC, file_id DESC, {LATEST_TIE_BREAK}) AS rn
+    FROM lines) WHERE rn = 1),
+snap AS (SELECT DISTINCT {CLEAN_COLUMN_LIST} FROM encounter_clean)
+SELECT {CLEAN_COLUMN_LIST} FROM latest
+UNION ALL
+SELECT {CLEAN_COLUMN_LIST} FROM snap WHERE encounter_id NOT IN (SELECT encounter_id FROM latest)
+"""
+
+STREAM_RAW_TO_CLEANED_SQL = f"""
+SELECT {CLEANED_SELECT}, file_id, ingested_at FROM (SELECT DISTINCT * FROM ({VALID_RAW}))
+"""
+
+STREAM_DEPARTMENT_COUNTS_SQL = f"""
+SELECT CASE WHEN medical_specialty IS NULL OR medical_specialty = '?' THEN 'Unknown'
+            ELSE trim(medical_specialty, ' ') END AS medical_specialty,
+       count(*) AS total_visits,
+       count(*) FILTER (WHERE {R30}) AS readmit_30_day_count,
+       count(*) FILTER (WHERE {ANY}) AS any_readmit_count
+FROM ({LATEST_ENCOUNTER_VERSIONS_SQL}) GROUP BY 1
+"""
+
+STREAM_DAILY_LANDING_VOLUME_SQL = f"""
+SELECT date_trunc('day', ingested_at AT TIME ZONE 'UTC') AS day_start, count(*) AS lines,
+       count(*) FILTER (WHERE regexp_matches(encounter_id, '{INTEGER_RE}')) AS valid_lines,
+       count(DISTINCT file_id) AS files
+FROM encounter_raw GROUP BY 1
+"""
+
+
+def with_clean_from(sql: str, clean_rows_sql: str) -> str:
+    """`sql` with the cleaned table replaced by the rows of another statement."""
+    return sql.replace("FROM encounter_clean", f"FROM ({clean_rows_sql}) AS encounter_clean")
+
+
+def curated_counts(clean_rows_sql: str | None = None) -> str:
+    """(table_name, row_count) of the five curated tables, optionally over other cleaned rows."""
+    parts = []
+    for name, stmt in (
+        ("avg_length_of_stay_by_department", AVG_LENGTH_OF_STAY_BY_DEPARTMENT_SQL),
+        ("patient_volume_by_admission_type", PATIENT_VOLUME_BY_ADMISSION_TYPE_SQL),
+        ("readmission_by_department", READMISSION_BY_DEPARTMENT_SQL),
+        ("readmission_risk_profile", READMISSION_RISK_PROFILE_SQL),
+        ("readmission_by_age", READMISSION_BY_AGE_SQL),
+    ):
+        body = stmt if clean_rows_sql is None else with_clean_from(stmt, clean_rows_sql)
+        parts.append(f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({body})) AS row_count")
+    return "\nUNION ALL\n".join(parts)
+
+
+_CURATED_COUNTS = curated_counts()
+OPERATIONAL_KPI_JOB_SQL = f"SELECT * FROM ({_CURATED_COUNTS}) WHERE table_name IN ('avg_length_of_stay_by_department', 'patient_volume_by_admission_type')"
+READMISSION_KPI_JOB_SQL = f"SELECT * FROM ({_CURATED_COUNTS}) WHERE table_name NOT IN ('avg_length_of_stay_by_department', 'patient_volume_by_admission_type')"
+RAW_TO_CURATED_REFRESH_SQL = (
+    f"SELECT 'encounter_cleaned' AS table_name, (SELECT count(*) FROM ({BUILD_CLEANED_LAYER_ROWS_SQL})) AS row_count"
+    f"\nUNION ALL\n{curated_counts(BUILD_CLEANED_LAYER_ROWS_SQL)}"
+)
+EVENT_DRIVEN_CURATED_REFRESH_SQL = curated_counts(CLEANED_LAYER_UPSERT_SQL)
+BUILD_CLEANED_LAYER_SQL = BUILD_CLEANED_LAYER_ROWS_SQL

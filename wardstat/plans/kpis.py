@@ -48,27 +48,32 @@ def _outcome_sums(weight: str | None, total: str) -> list:
     ]
 
 
-def avg_length_of_stay_by_department(std: DataFrame) -> DataFrame:
-    """Mean stay (2 places) and visits per department, 'Unknown' included; busiest first."""
+def avg_length_of_stay_by_department(std: DataFrame, weight: str | None = None) -> DataFrame:
+    """Mean stay (2 places) and visits per department, 'Unknown' included; busiest first.
+
+    With `weight`, each input row stands for that many encounters (a pre-aggregated grain).
+    """
+    if weight is None:
+        mean, visits = F.avg("time_in_hospital"), F.count(F.lit(1))
+    else:
+        mean, visits = weighted_mean("time_in_hospital", weight), F.sum(weight).cast("bigint")
     return (
         std.groupBy("medical_specialty")
-        .agg(
-            F.round(F.avg("time_in_hospital"), 2).alias("avg_length_of_stay_days"),
-            F.count(F.lit(1)).alias("total_visits"),
-        )
+        .agg(F.round(mean, 2).alias("avg_length_of_stay_days"), visits.alias("total_visits"))
         .orderBy(F.desc("total_visits"), F.asc("medical_specialty"))
     )
 
 
-def admission_type_counts(std: DataFrame, lookup: DataFrame, extra_aggs: Sequence = ()) -> DataFrame:
+def admission_type_counts(
+    std: DataFrame, lookup: DataFrame, extra_aggs: Sequence = (), weight: str | None = None
+) -> DataFrame:
     """Rows per admission type label (NULL label for unparsed or unlabelled codes).
 
     Facts are first reduced to one row per code, so the label join touches a
     handful of rows whatever the table size; labels repeated across codes merge.
     """
-    per_code = std.groupBy("admission_type_id").agg(
-        F.count(F.lit(1)).alias("total_visits"), *extra_aggs
-    )
+    visits = F.count(F.lit(1)) if weight is None else F.sum(weight).cast("bigint")
+    per_code = std.groupBy("admission_type_id").agg(visits.alias("total_visits"), *extra_aggs)
     labelled = label_codes(
         per_code, "admission_type_id", code_dimension(lookup, "admission_type", "admission_type"), "admission_type"
     )
@@ -79,10 +84,10 @@ def admission_type_counts(std: DataFrame, lookup: DataFrame, extra_aggs: Sequenc
 
 
 def patient_volume_by_admission_type(
-    std: DataFrame, lookup: DataFrame, below: int = RARE_ADMISSION_TYPE_BELOW
+    std: DataFrame, lookup: DataFrame, below: int = RARE_ADMISSION_TYPE_BELOW, weight: str | None = None
 ) -> DataFrame:
     """Visits per admission label; labels under `below` visits merge into 'Other'."""
-    per_label = admission_type_counts(std, lookup)
+    per_label = admission_type_counts(std, lookup, weight=weight)
     return bucket_rare(
         per_label, "admission_type", "total_visits", below, name="admission_type_bucketed"
     ).orderBy(F.desc("total_visits"), F.asc_nulls_first("admission_type_bucketed"))
