@@ -53,6 +53,9 @@ STATED = [
     "file_row_reconciliation",
     "quarantine_bad_raw_lines",
     "specialty_variants",
+    "late_file_report",
+    "cleaned_layer_upsert",
+    "build_cleaned_layer",
 ]
 
 

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.plans import audits, encounters, insights, jobs, kpis, upsert
+from wardstat.plans import audits, encounters, insights, jobs, kpis, landing, upsert
 from wardstat.session import shared_dir
 from wardstat.sources.tables import EncounterTables, table_path
 from wardstat.streaming import jobs as streams
@@ -346,3 +346,7 @@ def event_driven_curated_refresh(spark: SparkSession, root: str) -> DataFrame:
     return streams.event_driven_curated_refresh(
         spark, table_path(root, "encounter_raw"), t.clean(), t.raw(), t.code_lookup(), base, f"{base}/checkpoint"
     )
+
+
+def late_file_report(spark: SparkSession, root: str) -> DataFrame:
+    return landing.late_file_report(EncounterTables(spark, root).landing_files())

@@ -559,3 +559,12 @@ RAW_TO_CURATED_REFRESH_SQL = (
 )
 EVENT_DRIVEN_CURATED_REFRESH_SQL = curated_counts(CLEANED_LAYER_UPSERT_SQL)
 BUILD_CLEANED_LAYER_SQL = BUILD_CLEANED_LAYER_ROWS_SQL
+
+LATE_FILE_REPORT_SQL = """
+WITH f AS (SELECT * FROM landing_files WHERE file_kind = 'full')
+SELECT a.file_id, a.sender, a.extract_to, a.landed_at,
+       CAST(epoch_us(a.landed_at) - epoch_us(a.extract_to) AS DOUBLE) / 86400000000 AS lateness_days,
+       count(*) AS overtaken_by
+FROM f a JOIN f b ON b.extract_to > a.extract_to AND b.landed_at < a.landed_at
+GROUP BY a.file_id, a.sender, a.extract_to, a.landed_at
+"""
