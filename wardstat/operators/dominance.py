@@ -85,6 +85,13 @@ def _splits(df: DataFrame, col: str, buckets: int) -> list[float]:
     return [-float("inf"), *cuts, float("inf")]
 
 
+def _bucketize(df: DataFrame, col: str, splits: list[float], out: str) -> DataFrame:
+    """Index of the value range holding `col`; equal values always share a bucket."""
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol=col, outputCol=out).transform(df)
+
+
 def dominance_counts(df: DataFrame, key: str, x: str, y: str, out: str = "dominated", buckets: int = 256) -> DataFrame:
     """(key, out): per row, how many rows have a smaller `x` and a larger `y`.
 
@@ -94,16 +101,15 @@ def dominance_counts(df: DataFrame, key: str, x: str, y: str, out: str = "domina
     """
     base = df.select(key, F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py"))
     points = base.groupBy("px", "py").agg(F.count(F.lit(1)).cast("long").alias("w"))
-    bx = Bucketizer(splits=_splits(points, "px", buckets), inputCol="px", outputCol="bx")
-    by = Bucketizer(splits=_splits(points, "py", buckets), inputCol="py", outputCol="by")
-    points = by.transform(bx.transform(points)).select(
+    x_splits, y_splits = _splits(points, "px", buckets), _splits(points, "py", buckets)
+    points = _bucketize(_bucketize(points, "px", x_splits, "bx"), "py", y_splits, "by").select(
         "px", "py", "w", F.col("bx").cast("int").alias("bx"), F.col("by").cast("int").alias("by")
     )
 
     grid = points.groupBy("bx", "by").agg(F.sum("w").alias("cell"))
     above = Window.partitionBy("bx").orderBy(F.desc("by")).rowsBetween(Window.unboundedPreceding, -1)
     left = Window.partitionBy("by").orderBy("bx").rowsBetween(Window.unboundedPreceding, -1)
-    nx, ny = len(bx.getSplits()) - 1, len(by.getSplits()) - 1
+    nx, ny = len(x_splits) - 1, len(y_splits) - 1
     cells = (
         points.sparkSession.range(nx * ny)
         .select((F.col("id") / ny).cast("int").alias("bx"), (F.col("id") % ny).cast("int").alias("by"))
