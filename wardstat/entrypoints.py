@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.plans import audits, encounters, insights, jobs, kpis, landing, upsert
+from wardstat.plans import audits, encounters, insights, jobs, kpis, landing, risk_model, upsert
 from wardstat.session import shared_dir
 from wardstat.sources.tables import EncounterTables, table_path
 from wardstat.streaming import jobs as streams
@@ -350,3 +350,18 @@ def event_driven_curated_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def late_file_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.late_file_report(EncounterTables(spark, root).landing_files())
+
+
+# Readmission risk model
+
+
+def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return risk_model.risk_model_summary(risk_model.encounter_features(t.clean(), t.raw()))
+
+
+def risk_scored_encounters(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    features = risk_model.encounter_features(t.clean(), t.raw())
+    model = risk_model.fit_risk_model(features)
+    return risk_model.score_encounters(model, features)
