@@ -99,17 +99,25 @@ def holdout_auc(model: PipelineModel, features: DataFrame) -> float | None:
     return BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
 
 
-def model_terms(model: PipelineModel) -> list[tuple[str, float]]:
-    """(term, coefficient) for every feature level, plus the intercept."""
-    indexer = model.stages[0]
-    names = []
-    for col, labels in zip(CATEGORICAL, indexer.labelsArray):
-        # One slot per seen level; the slot for unseen levels is the one dropped.
-        names += [f"{col}={label}" for label in labels]
-    names += ["stay_days", "stay_missing"]
+def model_terms(model: PipelineModel, features: DataFrame) -> list[tuple[str, float]]:
+    """(term, coefficient) for every slot of the feature vector, plus the intercept.
+
+    Slot names come from the assembled vector's attribute metadata, e.g.
+    'insulin_status=Up' for the one-hot slot of that level.
+    """
+    assembled = model.transform(features.limit(0)).schema["features"].metadata["ml_attr"]["attrs"]
+    names = {}
+    for group in assembled.values():
+        for attr in group:
+            name = attr["name"]
+            for col in CATEGORICAL:
+                prefix = f"{col}_vec_"
+                if name.startswith(prefix):
+                    name = f"{col}={name[len(prefix):]}"
+            names[attr["idx"]] = name
     lr = model.stages[-1]
     coefficients = lr.coefficients.toArray().tolist()
-    return [*zip(names, coefficients), ("intercept", float(lr.intercept))]
+    return [*((names.get(i, f"slot_{i}"), c) for i, c in enumerate(coefficients)), ("intercept", float(lr.intercept))]
 
 
 def risk_model_summary(features: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def risk_model_summary(features: DataFrame) -> DataFrame:
         auc = holdout_auc(model, features)
         counts = features.where(F.col("readmitted").isNotNull()).groupBy("holdout").count().collect()
         by_split = {r["holdout"]: r["count"] for r in counts}
-        terms = model_terms(model)
+        terms = model_terms(model, features)
     finally:
         features.unpersist()
     rows = [(t, c, auc, by_split.get(False, 0), by_split.get(True, 0)) for t, c in terms]
