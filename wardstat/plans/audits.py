@@ -56,14 +56,13 @@ def _long_form(raw: DataFrame) -> DataFrame:
     Text form is exact for every stored type: numbers and timestamps map to
     distinct strings exactly when their values differ.
     """
-    names = raw.columns
     cells = [
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(c).cast("string").alias("value"),
             _missing(raw, c).alias("missing"),
         )
-        for c in names
+        for c in raw.columns
     ]
     return raw.select(F.explode(F.array(*cells)).alias("kv")).select("kv.*")
 
@@ -78,7 +77,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
     Cells are unpivoted to (column, value) and counted per pair with map-side
     combining, then per column: a skewed column (one value in half the rows)
-    collapses before the shuffle instead of landing in one task.
+    collapses before the shuffle instead of landing in one task, and the whole
+    profile is one scan and two shuffles however many columns there are.
     """
     per_value = _long_form(raw).groupBy("column_name", "value", "missing").agg(
         F.count(F.lit(1)).alias("n")
@@ -148,23 +148,25 @@ def numeric_range_profile(raw: DataFrame, columns: tuple[str, ...] = NUMERIC_TEX
 def duplicate_encounter_keys(raw: DataFrame) -> DataFrame:
     """Encounter id texts on more than one line, telling repeated lines from re-sent versions.
 
-    Lines are first collapsed to distinct lines with their multiplicity, so the
-    per-key step counts distinct lines as rows and never compares whole groups.
+    Repeated ids are found on the id and file columns alone; whole lines are
+    compared only for those ids (a semi-join, broadcast by adaptive execution
+    when the repeated ids are few), so the wide all-column grouping touches a
+    small share of the lines.
     """
-    lines = (
-        raw.where(F.col("encounter_id").isNotNull())
-        .groupBy(*raw.columns)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    return (
-        lines.groupBy("encounter_id")
-        .agg(
-            F.sum("_n").cast("bigint").alias("line_count"),
-            F.count_distinct("file_id").alias("file_count"),
-            F.count(F.lit(1)).alias("distinct_line_count"),
-        )
+    keyed = raw.where(F.col("encounter_id").isNotNull())
+    repeated = (
+        keyed.groupBy("encounter_id")
+        .agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("file_id").alias("file_count"))
         .where(F.col("line_count") > 1)
-        .select("encounter_id", "line_count", "file_count", "distinct_line_count")
+    )
+    distinct_lines = (
+        keyed.join(repeated.select("encounter_id"), "encounter_id", "left_semi")
+        .distinct()
+        .groupBy("encounter_id")
+        .agg(F.count(F.lit(1)).alias("distinct_line_count"))
+    )
+    return repeated.join(distinct_lines, "encounter_id").select(
+        "encounter_id", "line_count", "file_count", "distinct_line_count"
     )
 
 
