@@ -25,13 +25,17 @@ def _std(spark: SparkSession, root: str) -> DataFrame:
     return encounters.standardize_encounters(EncounterTables(spark, root).clean())
 
 
-def _weighted(spark: SparkSession, root: str) -> DataFrame:
+def _weighted(spark: SparkSession, root: str, attributes: tuple[str, ...] = ("age", "insulin")) -> DataFrame:
     t = EncounterTables(spark, root)
-    return encounters.enriched_weights(encounters.standardize_encounters(t.clean()), t.raw())
+    return encounters.enriched_weights(encounters.standardize_encounters(t.clean()), t.raw(), attributes)
 
 
 def _department_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.readmission_by_department(_weighted(spark, root))
+    t = EncounterTables(spark, root)
+    weighted = encounters.enriched_weights(
+        encounters.standardize_encounters(t.clean()), t.raw(), attributes=()
+    )
+    return kpis.readmission_by_department(weighted)
 
 
 # Row-level layers
@@ -83,11 +87,11 @@ def readmission_risk_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def readmission_by_age(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.readmission_by_age(_weighted(spark, root))
+    return kpis.readmission_by_age(_weighted(spark, root, ("age",)))
 
 
 def readmission_by_insulin(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.readmission_by_insulin(_weighted(spark, root))
+    return kpis.readmission_by_insulin(_weighted(spark, root, ("insulin",)))
 
 
 def efficiency_score_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +111,7 @@ def department_scorecard(spark: SparkSession, root: str) -> DataFrame:
     std = encounters.standardize_encounters(t.clean())
     return kpis.department_scorecard(
         kpis.avg_length_of_stay_by_department(std),
-        kpis.readmission_by_department(encounters.enriched_weights(std, t.raw())),
+        kpis.readmission_by_department(encounters.enriched_weights(std, t.raw(), attributes=())),
     )
 
 
@@ -158,7 +162,7 @@ def efficiency_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def age_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return insights.age_ranking(kpis.readmission_by_age(_weighted(spark, root)))
+    return insights.age_ranking(kpis.readmission_by_age(_weighted(spark, root, ("age",))))
 
 
 def highest_risk_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +190,7 @@ def efficiency_scatter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rate_by_age(spark: SparkSession, root: str) -> DataFrame:
-    return insights.rate_by_age(kpis.readmission_by_age(_weighted(spark, root)))
+    return insights.rate_by_age(kpis.readmission_by_age(_weighted(spark, root, ("age",))))
 
 
 # Audits, profiles and validation

@@ -135,24 +135,28 @@ def enriched_encounters(standardized: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def enriched_weights(standardized: DataFrame, raw: DataFrame) -> DataFrame:
+def enriched_weights(
+    standardized: DataFrame, raw: DataFrame, attributes: tuple[str, ...] = ("age", "insulin")
+) -> DataFrame:
     """The enriched rows in counted form: one row per standardized row and
-    distinct (age, insulin) among its matching lines, with `weight` = how many
-    enriched rows it stands for.
+    distinct recovered `attributes` among its matching lines, with `weight` =
+    how many enriched rows it stands for.
 
-    Raw lines are aggregated by (encounter_id, age, insulin) before the join, so
+    Raw lines are aggregated by (encounter_id, *attributes) before the join, so
     an encounter repeated many times in raw costs one row, not a fan-out; every
     aggregate over enriched rows is a weighted aggregate over this frame.
+    Attributes left out come back NULL; asking only for what a measure groups
+    by keeps the aggregate small (with none, it is partitioned on encounter_id
+    exactly as the join needs).
     """
-    recovered = (
-        recovered_attributes(raw)
-        .groupBy("encounter_id", "age", "insulin")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    keys = ["encounter_id", *attributes]
+    recovered = recovered_attributes(raw).groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
+    insulin = F.coalesce(F.col("insulin"), F.lit("Unknown")) if "insulin" in attributes else F.lit(None).cast("string")
+    age = F.col("age") if "age" in attributes else F.lit(None).cast("string")
     return standardized.join(recovered, "encounter_id", "left").select(
         *STANDARDIZED_COLUMNS,
-        F.col("age"),
-        F.coalesce(F.col("insulin"), F.lit("Unknown")).alias("insulin"),
+        age.alias("age"),
+        insulin.alias("insulin"),
         F.coalesce(F.col("lines"), F.lit(1)).cast("bigint").alias("weight"),
     )
 
