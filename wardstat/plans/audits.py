@@ -19,7 +19,7 @@ from wardstat.functions.text import (
     parse_integer,
 )
 from wardstat.operators.lookup import code_dimension, label_codes
-from wardstat.plans.encounters import encounter_key, valid_raw_lines
+from wardstat.plans.encounters import FACT_JOIN, encounter_key, valid_raw_lines
 
 MISSING_MARKER = "?"
 # Raw text columns that hold numbers, profiled for parse failures and ranges.
@@ -229,7 +229,7 @@ def raw_lines_per_encounter(raw: DataFrame) -> DataFrame:
 def raw_recovery_coverage(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """How cleaned rows matched raw lines: unmatched, multiply matched, row inflation."""
     matched = clean.select(F.col("encounter_id").cast("bigint").alias("encounter_id")).join(
-        raw_lines_per_encounter(raw), "encounter_id", "left"
+        raw_lines_per_encounter(raw).hint(FACT_JOIN), "encounter_id", "left"
     )
     lines = F.coalesce(F.col("lines"), F.lit(0))
     return matched.agg(

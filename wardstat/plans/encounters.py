@@ -42,6 +42,12 @@ STANDARDIZED_COLUMNS = (
     "admission_type_id",
     "readmitted",
 )
+# Join strategy for joins between two fact-sized sides (cleaned rows and raw
+# lines keyed by encounter): a sort-merge join, which spills instead of failing
+# and whose skewed partitions adaptive execution can split. A per-encounter
+# aggregate can look small to the size estimate and be broadcast, which stops
+# working once it is fact-sized.
+FACT_JOIN = "merge"
 # Load columns every raw line carries besides its text fields.
 LOAD_COLUMNS = ("file_id", "ingested_at")
 
@@ -127,7 +133,7 @@ def enriched_encounters(standardized: DataFrame, raw: DataFrame) -> DataFrame:
     a NULL age and insulin 'Unknown'. Nothing is deduplicated. Both sides are
     fact-sized, so this is a shuffle join on encounter_id.
     """
-    recovered = recovered_attributes(raw)
+    recovered = recovered_attributes(raw).hint(FACT_JOIN)
     return standardized.join(recovered, "encounter_id", "left").select(
         *STANDARDIZED_COLUMNS,
         F.col("age"),
@@ -150,7 +156,7 @@ def enriched_weights(
     exactly as the join needs).
     """
     keys = ["encounter_id", *attributes]
-    recovered = recovered_attributes(raw).groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"))
+    recovered = recovered_attributes(raw).groupBy(*keys).agg(F.count(F.lit(1)).alias("lines")).hint(FACT_JOIN)
     insulin = F.coalesce(F.col("insulin"), F.lit("Unknown")) if "insulin" in attributes else F.lit(None).cast("string")
     age = F.col("age") if "age" in attributes else F.lit(None).cast("string")
     return standardized.join(recovered, "encounter_id", "left").select(
