@@ -1,0 +1,24 @@
+"""The SQL questions over registered curated tables return what the DataFrame queries return."""
+
+from __future__ import annotations
+
+import pytest
+
+from wardstat import entrypoints as q
+from wardstat.plans import insights_sql, jobs
+from wardstat.sources.tables import EncounterTables
+
+
+@pytest.fixture(scope="module")
+def curated(spark, sf001, tmp_path_factory):
+    t = EncounterTables(spark, sf001)
+    jobs.readmission_kpi_job(spark, t.clean(), t.raw(), str(tmp_path_factory.mktemp("curated")), "sql_questions")
+    return "sql_questions"
+
+
+@pytest.mark.parametrize("question", sorted(insights_sql.QUESTIONS))
+def test_sql_question_matches_dataframe_query(spark, sf001, curated, question):
+    asked = insights_sql.ask(spark, curated, question)
+    built = getattr(q, question)(spark, sf001)
+    assert [tuple(r) for r in asked.collect()] == [tuple(r) for r in built.collect()]
+    assert [f.name for f in asked.schema.fields] == [f.name for f in built.schema.fields]

@@ -1,0 +1,13 @@
+"""Running SQL over registered tables, with named parameters instead of string splicing."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def run_sql(spark: SparkSession, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
+    """Run `statement` (which may use :name parameters and IDENTIFIER(:table)) lazily."""
+    return spark.sql(statement, args=dict(args or {}))

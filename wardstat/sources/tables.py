@@ -140,3 +140,16 @@ class EncounterTables:
 
     def code_lookup(self) -> DataFrame:
         return read_table(self.spark, self.root, "code_lookup")
+
+
+def catalog_table(spark: SparkSession, qualified_name: str) -> DataFrame:
+    """A registered table by its database-qualified name, e.g. 'cleaned.encounter_cleaned'."""
+    return spark.table(qualified_name)
+
+
+def inline_dimension(
+    spark: SparkSession, mapping: dict[int, str], key: str = "code", label: str = "label"
+) -> DataFrame:
+    """A small lookup table from literal (code, label) pairs, with an explicit schema."""
+    schema = T.StructType([T.StructField(key, T.IntegerType(), False), T.StructField(label, T.StringType())])
+    return spark.createDataFrame(sorted(mapping.items()), schema)
