@@ -27,7 +27,9 @@ from wardstat.llm.common import read, stage
 
 ORDER = 5
 MAX_NODES = 4_000_000
-SLICE_BYTES = 4 << 20
+#: How much text is counted, and how much is scored, at once.
+SLICE_BYTES, SCORED_BYTES = 4 << 20, 1 << 20
+SCORED_ROWS = 500
 SYMBOLS = 256
 #: What each string gives up of its count for escapes.
 DISCOUNT = 0.5
@@ -186,7 +188,7 @@ def slices(texts: list[bytes], size: int = SLICE_BYTES) -> Iterator[list[bytes]]
 def text_scores(levels: list[Level], texts: list[bytes]) -> list[float]:
     """log10 of the probability of each whole text and its end."""
     scores = []
-    for part in slices(texts):
+    for part in slices(texts, SCORED_BYTES):
         keys, starts = strings(part)
         scores += np.add.reduceat(byte_scores(levels, keys), starts).tolist()
     return scores
@@ -253,7 +255,7 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, logs = sent.value
-        for batch in batches:
+        for batch in (whole.slice(at, SCORED_ROWS) for whole in batches for at in range(0, whole.num_rows, SCORED_ROWS)):
             texts = [folded(t) for t in batch.column("text").to_pylist()]
             tokens = [[*t.split(), END_WORD] for t in texts]
             found = [[logs[w] for w in t if w in logs] for t in tokens]
