@@ -66,26 +66,29 @@ class Model(NamedTuple):
     shift: float
 
 
-def _lift(hashes: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
+def _lift(hashes: np.ndarray, in_toxic: np.ndarray, in_clean: np.ndarray, odds: float, size: int) -> np.ndarray:
     """How much more often each hash occurs in toxic texts than in clean ones, as a damped log ratio.
 
     One text of each kind is taken off, so that nothing is learnt from a text about itself.
     """
-    in_toxic, in_clean = (np.maximum(0, np.bincount(hashes, kind, size) - 1) for kind in (toxic, ~toxic))
-    return np.log((in_toxic + 2) / (in_clean * toxic.mean() / max(1e-9, 1 - toxic.mean()) + 2)).astype(np.float32)
+    toxic, clean = (np.maximum(0, np.bincount(hashes, n, size) - 1) for n in (in_toxic, in_clean))
+    return np.log((toxic + 2) / (clean * odds + 2)).astype(np.float32)
 
 
 def _first_weights(windows: Windows, toxic: np.ndarray) -> tuple[Weights, np.ndarray]:
     """New weights whose first word, stem and group inputs are the lifts, and a first score of every window by the same."""
-    w = new_weights()
-    pairs = np.unique(np.stack([np.repeat(windows.text, WINDOW), windows.rows.ravel()], axis=1)[windows.rows.ravel() >= 0], axis=0)
-    w["words"][:, 0] = _lift(windows.words.words[pairs[:, 1]], toxic[pairs[:, 0]], WORDS)
-    w["stems"][:, 0] = _lift(windows.words.stems[pairs[:, 1]], toxic[pairs[:, 0]], STEMS)
-    counts = np.diff(np.r_[windows.words.starts, len(windows.words.groups)])
-    each = np.repeat(pairs, counts[pairs[:, 1]], axis=0)
-    within = np.arange(len(each)) - np.repeat(np.cumsum(counts[pairs[:, 1]]) - counts[pairs[:, 1]], counts[pairs[:, 1]])
-    w["groups"][:, 0] = _lift(windows.words.groups[windows.words.starts[each[:, 1]] + within], toxic[each[:, 0]], GROUPS)
-    inputs = windows.words.inputs(w)
+    w, words = new_weights(), windows.words
+    size = len(words.words)
+    seen = np.unique((windows.text[:, None] * (size + 1) + windows.rows + 1).ravel())
+    seen = seen[seen % (size + 1) > 0]
+    of_toxic, word = toxic[seen // (size + 1)], seen % (size + 1) - 1
+    texts = np.bincount(word, of_toxic, size), np.bincount(word, ~of_toxic, size)
+    odds = toxic.mean() / max(1e-9, 1 - toxic.mean())
+    w["words"][:, 0] = _lift(words.words, *texts, odds, WORDS)
+    w["stems"][:, 0] = _lift(words.stems, *texts, odds, STEMS)
+    counts = np.diff(np.r_[words.starts, len(words.groups)])
+    w["groups"][:, 0] = _lift(words.groups, *(np.repeat(n, counts) for n in texts), odds, GROUPS)
+    inputs = words.inputs(w)
     by_word = np.r_[np.maximum(0, inputs[:, 0]) + np.maximum(0, inputs[:, WORD_SIZE]), 0]
     return w, by_word[windows.rows].sum(axis=1)
 
