@@ -35,12 +35,7 @@ STATED = [
     "los_distribution_by_department",
     "median_length_of_stay_by_department",
     "department_kpi_drift",
-    "excess_readmissions",
-    "total_excess_readmissions",
-    "efficiency_bands",
     "age_ranking",
-    "highest_risk_cohorts",
-    "compare_departments",
     "labelled_encounters",
     "column_profile",
     "numeric_range_profile",

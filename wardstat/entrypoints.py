@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.plans import audits, encounters, insights, jobs, kpis, landing, risk_model, upsert
-from wardstat.session import shared_dir
+from wardstat.session import state_dir
 from wardstat.sources.tables import EncounterTables, table_path
 from wardstat.streaming import jobs as streams
 
@@ -146,6 +146,15 @@ def department_kpi_drift(spark: SparkSession, root: str) -> DataFrame:
     return kpis.department_kpi_drift(encounters.standardize_encounters(t.clean()), current)
 
 
+def readmission_by_discharge_disposition(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return kpis.readmission_by_discharge_disposition(t.clean(), t.code_lookup())
+
+
+def monthly_department_readmission_trend(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.monthly_department_readmission_trend(EncounterTables(spark, root).raw())
+
+
 # Insights and dashboard datasets
 
 
@@ -240,7 +249,7 @@ def reconcile_kpi_counts(spark: SparkSession, root: str) -> DataFrame:
     std = encounters.standardize_encounters(t.clean())
     weighted = encounters.enriched_weights(std, t.raw())
     clean_rows = t.clean().agg(F.count(F.lit(1)).alias("source_rows"))
-    enriched_rows = weighted.agg(F.sum("weight").alias("source_rows"))
+    enriched_rows = audits.raw_recovery_coverage(t.clean(), t.raw()).select(F.col("enriched_rows").alias("source_rows"))
     return audits.reconcile_counts(
         [
             ("avg_length_of_stay_by_department", kpis.avg_length_of_stay_by_department(std), "total_visits", clean_rows),
@@ -263,20 +272,31 @@ def file_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_raw_lines(spark: SparkSession, root: str) -> DataFrame:
     t = EncounterTables(spark, root)
-    return audits.quarantine_bad_raw_lines(t.raw(), t.code_lookup())
+    bad = audits.quarantine_bad_raw_lines(t.raw(), t.code_lookup())
+    return jobs.write_quarantine(spark, bad, _job_root(spark, "quarantine", root), "quarantine")
 
 
 def specialty_variants(spark: SparkSession, root: str) -> DataFrame:
     return audits.specialty_variants(EncounterTables(spark, root).raw())
 
 
-# Jobs that write and register tables. Outputs go under the session's shared
-# folder (spark.checkpoint.dir), in a subfolder per job and input root.
+def sender_data_quality(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.sender_data_quality(t.raw(), t.landing_files())
+
+
+def admission_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.admission_mapping_audit(encounters.standardize_encounters(t.clean()), t.code_lookup())
+
+
+# Jobs that write and register tables. Outputs go under the state folder
+# (spark.wardstat.state.dir), in a subfolder per job and input root.
 
 
 def _job_root(spark: SparkSession, job: str, root: str) -> str:
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/{job}/{tag}"
+    return f"{state_dir(spark)}/{job}/{tag}"
 
 
 def build_cleaned_layer(spark: SparkSession, root: str) -> DataFrame:
@@ -286,6 +306,11 @@ def build_cleaned_layer(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(name)
 
 
+def encounter_history(spark: SparkSession, root: str) -> DataFrame:
+    history = encounters.encounter_history(EncounterTables(spark, root).raw())
+    return jobs.write_history(spark, history, _job_root(spark, "history", root), "history")
+
+
 def operational_kpi_job(spark: SparkSession, root: str) -> DataFrame:
     t = EncounterTables(spark, root)
     return jobs.operational_kpi_job(spark, t.clean(), t.code_lookup(), _job_root(spark, "curated", root), "curated")

@@ -14,9 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer text: optional sign and digits, optionally padded with U+0020 spaces.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 # Decimal text: integer or fixed-point number, optionally padded with U+0020 spaces.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 # Characters removed around a value when comparing spellings: space, tab, no-break space.
 FOLD_PADDING = "[ \t\u00a0]"
@@ -72,4 +72,4 @@ def fill_missing(c: str | Column, fill: str = "Unknown") -> Column:
 
 def fold_text(c: str | Column) -> Column:
     """Case- and padding-insensitive form of a spelling, used to find variants."""
-    return F.lower(F.regexp_replace(_col(c), f"^{FOLD_PADDING}+|{FOLD_PADDING}+$", ""))
+    return F.lower(F.regexp_replace(_col(c), f"^{FOLD_PADDING}+|{FOLD_PADDING}+\\z", ""))

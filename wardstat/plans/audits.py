@@ -7,6 +7,9 @@ DataFrames, so they run at the same scale as the KPIs themselves.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +23,7 @@ from wardstat.functions.text import (
 )
 from wardstat.operators.lookup import code_dimension, label_codes
 from wardstat.plans.encounters import FACT_JOIN, encounter_key, valid_raw_lines
+from wardstat.sources.tables import RAW_TEXT_COLUMNS
 
 MISSING_MARKER = "?"
 # Raw text columns that hold numbers, profiled for parse failures and ranges.
@@ -72,6 +76,13 @@ def _column_order(names: list[str]) -> F.Column:
     return order[F.col("column_name")]
 
 
+def _every_column(profile: DataFrame, raw: DataFrame) -> DataFrame:
+    """The profile with a row for each column of `raw`, counts 0 where the table has no rows."""
+    names = raw.sparkSession.createDataFrame([(c,) for c in raw.columns], "column_name string")
+    counts = {c: 0 for c in profile.columns if c not in ("column_name", "missing_share")}
+    return names.join(profile, "column_name", "left").fillna(counts)
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, missing (NULL, or '?' in text), share, exact distinct present values.
 
@@ -89,7 +100,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.count_if(~F.col("missing")).alias("distinct_count"),
     )
     return (
-        profile.withColumn("missing_share", F.try_divide(F.col("missing_count"), F.col("row_count")))
+        _every_column(profile, raw).withColumn("missing_share", F.try_divide(F.col("missing_count"), F.col("row_count")))
         .select("column_name", "row_count", "missing_count", "missing_share", "distinct_count")
         .orderBy(_column_order(raw.columns))
     )
@@ -109,7 +120,7 @@ def approx_column_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         .alias("distinct_estimate"),
     )
     return (
-        profile.withColumn("missing_share", F.try_divide(F.col("missing_count"), F.col("row_count")))
+        _every_column(profile, raw).withColumn("missing_share", F.try_divide(F.col("missing_count"), F.col("row_count")))
         .select("column_name", "row_count", "missing_count", "missing_share", "distinct_estimate")
         .orderBy(_column_order(raw.columns))
     )
@@ -364,3 +375,44 @@ def labelled_encounters(clean: DataFrame, lookup: DataFrame) -> DataFrame:
         "admission_source_id",
         "admission_source",
     )
+
+
+def sender_data_quality(raw: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per sending site: lines, and the shares that lack a department or a readable stay, or were truncated or merged.
+
+    Lines are counted per file before senders are joined. Senders without lines
+    have NULL shares; lines of unknown files form a row with a NULL sender.
+    """
+    tail = RAW_TEXT_COLUMNS[RAW_TEXT_COLUMNS.index("time_in_hospital") : RAW_TEXT_COLUMNS.index("readmitted") + 1]
+    faults = {
+        "missing_specialty": F.col("medical_specialty").isNull() | (F.col("medical_specialty") == "?"),
+        "unparsed_stay": parse_decimal("time_in_hospital").isNull(),
+        "truncated": reduce(and_, [F.col(c).isNull() for c in ("encounter_id", *tail)]),
+        "merged": F.col("medical_specialty").contains(","),
+    }
+    per_file = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+    per_sender = landing.select("file_id", "sender").join(per_file, "file_id", "full").groupBy("sender").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("lines"), *[F.sum(name).alias(name) for name in faults]
+    )
+    shares = [F.try_divide(F.col(name), F.col("lines")).alias(f"{name}_share") for name in faults]
+    return per_sender.select("sender", "lines", *shares).orderBy(F.asc_nulls_last("sender"))
+
+
+#: Admission labels as the KPI job names them.
+ADMISSION_LABELS = {
+    1: "Emergency", 2: "Urgent", 3: "Elective", 4: "Newborn",
+    5: "Trauma Center", 6: "Not Available", 7: "Not Mapped", 8: "Unknown",
+}
+
+
+def admission_mapping_audit(std: DataFrame, lookup: DataFrame, job_labels: dict[int, str] | None = None) -> DataFrame:
+    """Compare the job's admission labels with the lookup table for every code that either has or that occurs."""
+    labels = std.sparkSession.createDataFrame(list((ADMISSION_LABELS if job_labels is None else job_labels).items()), "code int, job_label string")
+    known = lookup.where(F.col("code_set") == "admission_type").select("code", F.col("label").alias("lookup_label"))
+    visits = std.groupBy(F.col("admission_type_id").alias("visited")).agg(F.count(F.lit(1)).alias("n"))
+    joined = labels.join(known, "code", "full").join(visits, F.col("code") == F.col("visited"), "full")
+    same = F.col("job_label").eqNullSafe(F.col("lookup_label"))
+    status = F.when(F.coalesce("job_label", "lookup_label").isNull(), "unlabelled").when(same, "agrees").otherwise("differs")
+    return joined.select(
+        F.coalesce("code", "visited").alias("admission_type_id"), "job_label", "lookup_label", F.coalesce("n", F.lit(0)).alias("total_visits"), status.alias("status")
+    ).orderBy(F.asc_nulls_last("admission_type_id"))

@@ -169,43 +169,8 @@ FROM ({AVG_LENGTH_OF_STAY_BY_DEPARTMENT_SQL}) a
 LEFT JOIN ({READMISSION_BY_DEPARTMENT_SQL}) d ON a.medical_specialty = d.medical_specialty
 """
 
-EXCESS_READMISSIONS_SQL = f"""
-SELECT medical_specialty, total_visits, readmit_30_day_rate_pct, readmit_30_day_count,
-       {half_up('(readmit_30_day_rate_pct - 7.9) / 100 * total_visits', 0)} AS excess_readmissions
-FROM ({READMISSION_BY_DEPARTMENT_SQL})
-WHERE readmit_30_day_rate_pct > 7.9 AND total_visits >= 500
-"""
-
-TOTAL_EXCESS_READMISSIONS_SQL = f"""
-SELECT sum(excess_readmissions) AS total_excess_readmissions, count(*) AS departments_above_benchmark
-FROM ({EXCESS_READMISSIONS_SQL})
-"""
-
-EFFICIENCY_BANDS_SQL = f"""
-SELECT medical_specialty, total_visits, avg_los_days, readmit_30_day_rate_pct, efficiency_score,
-       CASE WHEN efficiency_score >= 80 THEN 'High Efficiency'
-            WHEN efficiency_score >= 50 THEN 'Medium Efficiency'
-            ELSE 'Low Efficiency' END AS efficiency_band
-FROM ({READMISSION_BY_DEPARTMENT_SQL}) WHERE total_visits >= 500
-"""
-
 AGE_RANKING_SQL = READMISSION_BY_AGE_SQL
 
-HIGHEST_RISK_COHORTS_SQL = f"""
-SELECT age, insulin, total_patients, readmit_30_day_rate_pct
-FROM ({READMISSION_RISK_PROFILE_SQL})
-WHERE insulin IN ('Up', 'Down') AND total_patients >= 100
-ORDER BY readmit_30_day_rate_pct DESC NULLS LAST, age ASC NULLS FIRST, insulin ASC NULLS FIRST
-LIMIT 10
-"""
-
-COMPARE_DEPARTMENTS_SQL = f"""
-SELECT medical_specialty, total_visits, avg_los_days, readmit_30_day_rate_pct, efficiency_score
-FROM ({READMISSION_BY_DEPARTMENT_SQL})
-WHERE medical_specialty IN ('Cardiology', 'ObstetricsandGynecology', 'Nephrology',
-                            'InternalMedicine', 'Family/GeneralPractice', 'Emergency/Trauma')
-"""
-
 READMISSION_BY_ADMISSION_TYPE_SQL = f"""
 SELECT d.label AS admission_type, count(*) AS total_visits,
        count(*) FILTER (WHERE {R30}) AS readmit_30_day_count,

@@ -8,7 +8,7 @@ encounter id to recover the age band and insulin status the cleaned layer lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.text import (
@@ -220,3 +220,15 @@ def resend_changes(raw: DataFrame) -> DataFrame:
         F.col("last.time_in_hospital").alias("latest_time_in_hospital"),
         (~F.col("first.readmitted").eqNullSafe(F.col("last.readmitted"))).alias("outcome_changed"),
     )
+
+
+def encounter_history(raw: DataFrame) -> DataFrame:
+    """Every version of each encounter with the period it was in force: until the encounter's next later ingest time."""
+    valid = valid_raw_lines(raw).select(*cleaned_columns(raw), "file_id", "ingested_at")
+    values = [c for c in CLEAN_COLUMNS if c != "encounter_id"]
+    versions = valid.groupBy("encounter_id", "ingested_at").agg(F.max(F.struct("file_id", *values)).alias("v"))
+    following = F.lead("ingested_at").over(Window.partitionBy("encounter_id").orderBy("ingested_at"))
+    return versions.select(
+        "encounter_id", *[F.col(f"v.{c}").alias(c) for c in values], F.col("v.file_id").alias("file_id"),
+        F.col("ingested_at").alias("valid_from"), following.alias("valid_to"),
+    )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.operators.rank import top_k
@@ -135,3 +135,19 @@ def efficiency_scatter(department_kpis: DataFrame) -> DataFrame:
 
 def rate_by_age(by_age: DataFrame) -> DataFrame:
     return by_age.select("age", "readmit_30_day_rate_pct")
+
+
+def ask(spark: SparkSession, database: str, question: str) -> DataFrame:
+    """Answer one of `QUESTIONS` from the curated tables registered in `database`."""
+    table, answer = QUESTIONS[question]
+    return answer(spark.table(f"{database}.{table}"))
+
+
+QUESTIONS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "excess_readmissions": ("readmission_by_department", excess_readmissions),
+    "total_excess_readmissions": ("readmission_by_department", lambda kpis: total_excess_readmissions(excess_readmissions(kpis))),
+    "efficiency_bands": ("readmission_by_department", efficiency_bands),
+    "compare_departments": ("readmission_by_department", compare_departments),
+    "age_ranking": ("readmission_by_age", age_ranking),
+    "highest_risk_cohorts": ("readmission_risk_profile", highest_risk_cohorts),
+}

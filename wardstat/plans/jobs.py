@@ -153,6 +153,20 @@ def register_layer_tables(spark: SparkSession, paths: dict[str, str], database:
     return spark.createDataFrame(rows, schema)
 
 
+def write_history(spark: SparkSession, history: DataFrame, output_root: str, database: str) -> DataFrame:
+    """Write all encounter versions as table `encounter_history`; returns the table."""
+    path = f"{output_root.rstrip('/')}/encounter_history"
+    write_table(history, path)
+    return spark.table(register_table(spark, database, "encounter_history", path))
+
+
+def write_quarantine(spark: SparkSession, bad_lines: DataFrame, output_root: str, database: str) -> DataFrame:
+    """Write the failing raw lines with their reasons as table `bad_raw_lines`; returns the table. The raw layer isn't touched."""
+    path = f"{output_root.rstrip('/')}/bad_raw_lines"
+    write_table(bad_lines, path)
+    return spark.table(register_table(spark, database, "bad_raw_lines", path))
+
+
 # Versioned curated snapshots
 
 

@@ -20,9 +20,11 @@ from wardstat.functions.measures import (
     readmitted_within_30_days,
     weighted_count,
 )
+from wardstat.functions.text import standardize_text
 from wardstat.operators.aggregate import bucket_rare, rollup_rate, weighted_mean, with_rates
 from wardstat.operators.lookup import code_dimension, label_codes
 from wardstat.operators.scale import composite_score, min_max_scale
+from wardstat.plans.encounters import CLEAN_COLUMNS, cleaned_columns, valid_raw_lines
 
 UNKNOWN_DEPARTMENT = "Unknown"
 # Efficiency score weights: half length of stay, half 30-day readmission rate.
@@ -368,3 +370,49 @@ def department_kpi_drift(std: DataFrame, current_std: DataFrame) -> DataFrame:
         "current_rate_pct",
         F.round(F.col("current_rate_pct") - F.col("snapshot_rate_pct"), 1).alias("rate_change_pct"),
     ).orderBy(F.desc("current_visits"), F.asc("medical_specialty"))
+
+
+def readmission_by_discharge_disposition(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Readmission counts and rates per discharge disposition label; codes without a label form one NULL row.
+
+    Rows are counted per code before labels are joined, so only codes travel.
+    """
+    per_code = clean.groupBy("discharge_disposition_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(readmitted_within_30_days()).alias("r30"),
+        F.count_if(any_readmission()).alias("anyr"),
+    )
+    labels = code_dimension(lookup, "discharge_disposition", "discharge_disposition")
+    per_label = label_codes(per_code, "discharge_disposition_id", labels, "discharge_disposition").groupBy("discharge_disposition").agg(
+        F.sum("n").alias("total_visits"), F.sum("r30").alias("readmit_30_day_count"), F.sum("anyr").alias("any_readmit_count")
+    )
+    rates = {"readmit_30_day_rate_pct": ("readmit_30_day_count", "total_visits"), "any_readmit_rate_pct": ("any_readmit_count", "total_visits")}
+    return with_rates(per_label, rates).orderBy(F.desc("total_visits"), F.asc_nulls_first("discharge_disposition"))
+
+
+def monthly_department_readmission_trend(raw: DataFrame) -> DataFrame:
+    """30-day rate per department and UTC month from current versions, beside the rate first reported.
+
+    One aggregation per encounter gives its current version, its first outcome and
+    whether it came in more than one file.
+    """
+    lines = valid_raw_lines(raw).select(*cleaned_columns(raw), "file_id", "ingested_at")
+    values = [c for c in CLEAN_COLUMNS if c != "encounter_id"]
+    per_encounter = lines.groupBy("encounter_id").agg(
+        F.max(F.struct("ingested_at", "file_id", *values)).alias("now"),
+        F.min(F.struct("ingested_at", "file_id", "readmitted")).alias("first"),
+        (F.min("file_id") < F.max("file_id")).alias("corrected"),
+    )
+    epoch = F.lit("1970-01-01").cast("date")
+    month = F.trunc(F.date_add(epoch, F.floor(F.unix_seconds("now.ingested_at") / 86400).cast("int")), "month")
+    per_month = per_encounter.groupBy(
+        standardize_text(F.col("now.medical_specialty")).alias("medical_specialty"),
+        F.timestamp_seconds(F.date_diff(month, epoch).cast("bigint") * 86400).alias("month_start"),
+    ).agg(
+        F.count(F.lit(1)).alias("total_visits"),
+        F.count_if("corrected").alias("corrected_visits"),
+        F.count_if(readmitted_within_30_days(F.col("now.readmitted"))).alias("readmit_30_day_count"),
+        F.count_if(readmitted_within_30_days(F.col("first.readmitted"))).alias("first_count"),
+    )
+    rates = {"readmit_30_day_rate_pct": ("readmit_30_day_count", "total_visits"), "first_reported_rate_pct": ("first_count", "total_visits")}
+    return with_rates(per_month, rates).drop("first_count").orderBy("medical_specialty", "month_start")

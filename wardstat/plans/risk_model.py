@@ -27,13 +27,17 @@ from wardstat.operators.versions import pick_versions
 from wardstat.plans.encounters import encounter_key, standardize_encounters, valid_raw_lines
 
 CATEGORICAL = ("age_band", "insulin_status", "department", "admission_type")
-# Departments with fewer encounters than this share one 'Other' level.
-MIN_DEPARTMENT_ROWS = 200
 # Share of encounters (by id hash, in 1/100ths) held out from training.
 HOLDOUT_PERCENT = 20
 
 
-def encounter_features(clean: DataFrame, raw: DataFrame, min_department_rows: int = MIN_DEPARTMENT_ROWS) -> DataFrame:
+def department_level() -> F.Column:
+    """The department as a model level. Blank names and merged lines, which run over several fields, have one level each."""
+    name = F.col("medical_specialty")
+    return F.when(name == "", "(blank)").when(name.contains(","), "(merged line)").otherwise(name)
+
+
+def encounter_features(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """One row per encounter id with model inputs, the label and the holdout flag."""
     std = standardize_encounters(clean.dropDuplicates(["encounter_id"]))
     latest = pick_versions(
@@ -49,8 +53,7 @@ def encounter_features(clean: DataFrame, raw: DataFrame, min_department_rows: in
         values=("age", "insulin"),
         latest="v",
     ).select("encounter_id", F.col("v.age").alias("age"), F.col("v.insulin").alias("insulin"))
-    departments = std.groupBy("medical_specialty").agg(F.count(F.lit(1)).alias("_dept_rows"))
-    rows = std.join(latest, "encounter_id", "left").join(departments, "medical_specialty", "left")
+    rows = std.join(latest, "encounter_id", "left")
     return rows.select(
         "encounter_id",
         "medical_specialty",
@@ -61,9 +64,7 @@ def encounter_features(clean: DataFrame, raw: DataFrame, min_department_rows: in
         "readmitted",
         F.coalesce("age", F.lit("Unknown")).alias("age_band"),
         F.coalesce("insulin", F.lit("Unknown")).alias("insulin_status"),
-        F.when(F.col("_dept_rows") >= F.lit(min_department_rows), F.col("medical_specialty"))
-        .otherwise(F.lit("Other"))
-        .alias("department"),
+        department_level().alias("department"),
         F.coalesce(F.col("admission_type_id").cast("string"), F.lit("none")).alias("admission_type"),
         F.coalesce("time_in_hospital", F.lit(0.0)).alias("stay_days"),
         F.col("time_in_hospital").isNull().cast("double").alias("stay_missing"),
@@ -145,13 +146,13 @@ def score_encounters(model: PipelineModel, features: DataFrame, deciles: int = 1
     """Every encounter with its predicted 30-day risk and risk decile, highest risk first.
 
     Deciles come from approximate quantiles of the scores (nine numbers on the
-    driver); `follow_up` marks the top decile.
+    driver); tied scores share the higher decile. `follow_up` marks the top one.
     """
     scored = model.transform(features).withColumn("risk", vector_to_array("probability")[1])
     cuts = scored.approxQuantile("risk", [i / deciles for i in range(1, deciles)], 0.001)
     decile = F.lit(1)
     for c in cuts:
-        decile = decile + F.when(F.col("risk") > F.lit(c), 1).otherwise(0)
+        decile = decile + F.when(F.col("risk") >= F.lit(c), 1).otherwise(0)
     return (
         scored.select(
             "encounter_id",

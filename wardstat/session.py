@@ -44,6 +44,17 @@ def shared_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def state_dir(spark: SparkSession) -> str:
+    """Where jobs keep what the next application must find again: stream progress, versions, applied files.
+
+    Set `spark.wardstat.state.dir` to a lasting folder that every executor can
+    reach. Without it the application's own checkpoint folder is used, and a later
+    application starts afresh.
+    """
+    lasting = spark.conf.get("spark.wardstat.state.dir", None)
+    return lasting.rstrip("/") if lasting else shared_dir(spark)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """Where registered tables are written when a job is given no output location."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -27,14 +27,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> str:
     """(Re)register an external Parquet table over `path`; returns its qualified name.
 
-    The table is dropped and created again so the schema is rediscovered from the
-    files: columns added since the last registration appear. Dropping an external
-    table never touches its files.
+    The table is dropped and created again with the merged schema of all its
+    files: columns that only some of them have appear. Dropping an external table
+    never touches its files.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     qualified = f"{database}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {quote(qualified)}")
-    spark.catalog.createTable(qualified, path=path, source="parquet")
+    schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+    spark.catalog.createTable(qualified, path=path, source="parquet", schema=schema)
     return qualified
 
 
