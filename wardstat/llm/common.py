@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,10 @@ def hashed_fraction(row_id: Column, text: Column, seed: int) -> Column:
     """A number in (0, 1) that depends only on the row and the seed: of its id, or of its text where the id is null."""
     bits = F.shiftrightunsigned(F.xxhash64(row_id, F.when(row_id.isNull(), text), F.lit(seed)), 11)
     return (bits.cast("double") + 0.5) / F.lit(float(2**53))
+
+
+def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that keep a task's memory low when each row is a long text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)

@@ -24,12 +24,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import read
+from wardstat.llm.common import in_small_batches, read
 from wardstat.llm.ppm import Table, slices
 
 MODEL = "piece_bpe_32k.model"
 PASS_BYTES = 4 << 20
-KNOWN_WORDS = 1_000_000
+#: Words that are encoded together, and words that a task remembers.
+WORDS_AT_ONCE, KNOWN_WORDS = 30_000, 500_000
 #: No piece reaches from a character into white space after it, so these are encoded one by one.
 UNIT = re.compile(rb"\n| *[^ \n]+| +")
 BREAK = b"\xff"
@@ -228,8 +229,9 @@ class Encoder:
 
     def learn(self) -> None:
         """Encode the words that were met for the first time."""
-        if new := list(islice(self.index, len(self.counts), None)):
-            ids, counts = encode_words(self.model, new)
+        new = islice(self.index, len(self.counts), None)
+        for words in iter(lambda: list(islice(new, WORDS_AT_ONCE)), []):
+            ids, counts = encode_words(self.model, words)
             self.starts = np.r_[self.starts, len(self.ids) + np.cumsum(counts) - counts]
             self.ids, self.counts = np.r_[self.ids, ids], np.r_[self.counts, counts]
 
@@ -266,7 +268,7 @@ def encode_documents(docs: DataFrame, model_path: str, *, doc_id: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
         encoder = Encoder(model)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             texts = batch.column(1).to_pylist()
             ids, counts = encoder.encode(texts)
             ends = np.cumsum(counts)

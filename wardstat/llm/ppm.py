@@ -23,13 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import read, stage
+from wardstat.llm.common import in_small_batches, read, stage
 
 ORDER = 5
 MAX_NODES = 4_000_000
 #: How much text is counted, and how much is scored, at once.
 SLICE_BYTES, SCORED_BYTES = 4 << 20, 1 << 20
-SCORED_ROWS = 500
 SYMBOLS = 256
 #: What each string gives up of its count for escapes.
 DISCOUNT = 0.5
@@ -255,7 +254,7 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, logs = sent.value
-        for batch in (whole.slice(at, SCORED_ROWS) for whole in batches for at in range(0, whole.num_rows, SCORED_ROWS)):
+        for batch in in_small_batches(batches):
             texts = [folded(t) for t in batch.column("text").to_pylist()]
             tokens = [[*t.split(), END_WORD] for t in texts]
             found = [[logs[w] for w in t if w in logs] for t in tokens]
