@@ -37,8 +37,8 @@ def sound_vector(vector: Column) -> Column:
 def build_index(rows: DataFrame, rows_per_shard: int, build: Callable[[pa.Table], Arrays], name: str) -> DataFrame:
     """Deal `rows` (first column: the id) into shards of about `rows_per_shard` and store what `build` makes of each.
 
-    A shard is dealt by a hash of the id, so its size is bounded however the
-    values repeat, and one task holds one shard.
+    Rows are dealt out evenly, so a shard's size is bounded however ids or values
+    repeat, and one task holds one shard.
     """
     shards = max(1, ceil(rows.count() / rows_per_shard))
 
@@ -47,7 +47,7 @@ def build_index(rows: DataFrame, rows_per_shard: int, build: Callable[[pa.Table]
         if got:
             yield pa.RecordBatch.from_pydict({"shard": pa.array([pack(build(pa.Table.from_batches(got)))], pa.binary())})
 
-    return stage(rows.repartition(shards, F.xxhash64(rows.columns[0])).mapInArrow(make, "shard binary"), name)
+    return stage(rows.repartition(shards).mapInArrow(make, "shard binary"), name)
 
 
 def search_index(
