@@ -29,6 +29,7 @@ ORDER = 5
 MAX_NODES = 4_000_000
 #: How much text is counted, and how much is scored, at once.
 SLICE_BYTES, SCORED_BYTES = 4 << 20, 1 << 20
+COUNTED_ROWS = 2500
 SYMBOLS = 256
 #: What each string gives up of its count for escapes.
 DISCOUNT = 0.5
@@ -198,11 +199,11 @@ def count_strings(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in in_small_batches(batches, COUNTED_ROWS):
             for part in slices([folded(t) for t in batch.column(0).to_pylist()]):
                 new = np.unique(strings(part)[0], return_counts=True)
                 keys, counts = merged(np.concatenate([keys, new[0]]), np.concatenate([counts, new[1]]))
-                if len(keys) > MAX_NODES:
+                if len(keys) > MAX_NODES // 4:
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["string", "n"])
                     keys, counts = keys[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["string", "n"])
@@ -224,8 +225,8 @@ def count_words(texts: DataFrame) -> DataFrame:
     """(word, n) over all rows of `texts` (one column), the end of each text counted as a word of its own."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices([folded(t) for t in batch.column(0).to_pylist()], 8 * SLICE_BYTES):
+        for batch in in_small_batches(batches, COUNTED_ROWS):
+            for part in slices([folded(t) for t in batch.column(0).to_pylist()], 2 * SLICE_BYTES):
                 words = Counter(b"\n".join(part).split())
                 words[END_WORD] = len(part)
                 yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int64())], ["word", "n"])
