@@ -102,3 +102,19 @@ def test_upsert_is_the_same_however_files_are_split_and_restarted(spark, sf001,
     again = upsert.upsert_cleaned(spark, t.clean(), t.raw(), root)
     assert upsert.committed_version(spark, root) == 1
     assert_same_rows(again.collect(), expected, "rerun upsert")
+
+
+def test_quality_checks_observe_what_the_audits_count(spark, sf001):
+    t = EncounterTables(spark, sf001)
+    seen = {r.check_name: r.observed for r in jobs.quality_checks(t.clean(), t.raw(), t.code_lookup()).collect()}
+    rows = t.clean().count()
+    admission, recovery = q.admission_join_coverage(spark, sf001).first(), q.raw_recovery_coverage(spark, sf001).first()
+    assert seen == {
+        "missing_specialty_share": t.clean().where("medical_specialty is null or medical_specialty = '?'").count() / rows,
+        "unparsed_stay_share": q.standardized_encounters(spark, sf001).where("time_in_hospital is null").count() / rows,
+        "unmatched_admission_share": admission.unmatched_rows / rows,
+        "unmatched_recovery_share": recovery.unmatched_rows / rows,
+        "repeated_key_rows": rows - t.clean().select("encounter_id").distinct().count(),
+    }
+    empty = jobs.quality_checks(t.clean().limit(0), t.raw(), t.code_lookup()).collect()
+    assert {r.observed for r in empty} == {None, 0.0}

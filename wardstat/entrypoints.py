@@ -15,8 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.plans import audits, encounters, insights, jobs, kpis, landing, risk_model, upsert
-from wardstat.session import state_dir
+from wardstat.plans import audits, drivers, encounters, insights, jobs, kpis, landing, risk_model, upsert
+from wardstat.session import shared_dir, state_dir
 from wardstat.sources.tables import EncounterTables, table_path
 from wardstat.streaming import jobs as streams
 
@@ -155,6 +155,14 @@ def monthly_department_readmission_trend(spark: SparkSession, root: str) -> Data
     return kpis.monthly_department_readmission_trend(EncounterTables(spark, root).raw())
 
 
+def case_mix_adjusted_readmission(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.case_mix_adjusted_readmission(_weighted(spark, root))
+
+
+def readmission_driver_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return drivers.readmission_driver_ranking(EncounterTables(spark, root).raw())
+
+
 # Insights and dashboard datasets
 
 
@@ -234,6 +242,11 @@ def repeat_patients(spark: SparkSession, root: str) -> DataFrame:
     return audits.repeat_patients(EncounterTables(spark, root).clean())
 
 
+def cleaned_snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.cleaned_snapshot_audit(t.clean(), t.raw())
+
+
 def admission_join_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = EncounterTables(spark, root)
     return audits.admission_join_coverage(encounters.standardize_encounters(t.clean()), t.code_lookup())
@@ -391,6 +404,7 @@ def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_scored_encounters(spark: SparkSession, root: str) -> DataFrame:
     t = EncounterTables(spark, root)
-    features = risk_model.encounter_features(t.clean(), t.raw())
+    shared_dir(spark)  # checkpoints go there
+    features = risk_model.encounter_features(t.clean(), t.raw()).checkpoint()  # fitting, quantiles and scores all read them
     model = risk_model.fit_risk_model(features)
     return risk_model.score_encounters(model, features)

@@ -22,7 +22,7 @@ from wardstat.functions.text import (
     parse_integer,
 )
 from wardstat.operators.lookup import code_dimension, label_codes
-from wardstat.plans.encounters import FACT_JOIN, encounter_key, valid_raw_lines
+from wardstat.plans.encounters import CLEAN_COLUMNS, FACT_JOIN, build_cleaned, encounter_key, valid_raw_lines
 from wardstat.sources.tables import RAW_TEXT_COLUMNS
 
 MISSING_MARKER = "?"
@@ -203,6 +203,36 @@ def repeat_patients(clean: DataFrame) -> DataFrame:
     )
 
 
+def cleaned_snapshot_audit(clean: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per cleaned column, rows holding a value that none of the encounter's raw lines has.
+
+    The cells of both tables are counted together per (encounter, column, value),
+    then per (encounter, column). No row meets another, so an encounter that repeats
+    often on both sides costs no more than its rows.
+    """
+    columns = [c for c in CLEAN_COLUMNS if c != "encounter_id"]
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns)))
+
+    def long_form(df: DataFrame, cleaned: int) -> DataFrame:
+        known = df.where(F.col("encounter_id").isNotNull())
+        return known.select("encounter_id", cells.alias("cell"), F.lit(cleaned).alias("cleaned")).select("encounter_id", "cell.*", "cleaned")
+
+    values = long_form(clean, 1).union(long_form(build_cleaned(raw), 0)).groupBy("encounter_id", "column_name", "value").agg(
+        F.sum("cleaned").alias("n"), (F.min("cleaned") == 0).alias("landed")
+    )
+    per_encounter = values.groupBy("encounter_id", "column_name").agg(
+        F.sum("n").alias("compared"), F.sum(F.when(~F.col("landed"), F.col("n")).otherwise(0)).alias("differing"), F.bool_or("landed").alias("landed")
+    )
+    counts = per_encounter.where("landed").groupBy("column_name").agg(F.sum("compared").alias("compared_rows"), F.sum("differing").alias("differing_rows"))
+    names = clean.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (
+        names.join(counts, "column_name", "left")
+        .fillna(0)
+        .withColumn("differing_share", F.try_divide("differing_rows", "compared_rows"))
+        .orderBy(_column_order(columns))
+    )
+
+
 def admission_join_coverage(std: DataFrame, lookup: DataFrame) -> DataFrame:
     """How many rows find an admission type label, to catch a lookup matching nothing."""
     per_code = std.groupBy("admission_type_id").agg(F.count(F.lit(1)).alias("n"))

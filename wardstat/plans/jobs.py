@@ -1,8 +1,8 @@
 """Batch jobs that write and register tables: the cleaned layer and the curated KPIs.
 
 Every job takes its input DataFrames, an output folder and its thresholds as
-arguments, writes Parquet (replacing the previous version), registers each table
-in the catalog from its files, and returns one row per written table with the
+arguments, writes Parquet to a new folder, registers each table in the catalog
+over it in place of the previous version, and returns one row per written table with the
 row count read back. Each job reads its facts once: the shared input is reduced
 to a small grain table that is cached for the several outputs built from it.
 """
@@ -17,15 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardstat.functions.text import parse_decimal, parse_integer
+from wardstat.operators.lookup import code_dimension, label_codes
 from wardstat.plans import audits, encounters, kpis
-from wardstat.sources.sinks import publish_table, register_table, write_table
+from wardstat.sources.csv import read_csv
+from wardstat.sources.sinks import publish_table, register_table, write_table, write_version
 from wardstat.sources.storage import child_names, committed
+from wardstat.sources.tables import RAW_SCHEMA
 
 CLEANED_TABLE = "encounter_cleaned"
 OPERATIONAL_TABLES = ("avg_length_of_stay_by_department", "patient_volume_by_admission_type")
 READMISSION_TABLES = ("readmission_by_department", "readmission_risk_profile", "readmission_by_age")
 CURATED_TABLES = OPERATIONAL_TABLES + READMISSION_TABLES
 
+# CSV extracts hold the source fields; their folder names the file they belong to.
+EXTRACT_SCHEMA = T.StructType([f for f in RAW_SCHEMA.fields if f.name != "ingested_at"])
+
 RESULT_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
 )
@@ -117,9 +124,20 @@ def build_cleaned_layer(
     The raw layer is only read. The written files become the input of later
     jobs, which also cuts the lineage back to the raw text parsing.
     """
-    path = f"{output_root.rstrip('/')}/{name}"
-    write_table(encounters.build_cleaned(raw), path)
-    return register_table(spark, database, name, path)
+    return register_table(spark, database, name, write_version(encounters.build_cleaned(raw), f"{output_root.rstrip('/')}/{name}"))
+
+
+def landed_csv_to_cleaned_layer(
+    spark: SparkSession, extracts: str, output_root: str, database: str = "landed_csv", name: str = CLEANED_TABLE
+) -> DataFrame:
+    """Build the cleaned layer from landed CSV extracts, `<extracts>/file_id=<n>/` each; returns the table.
+
+    Columns are those of the cleaned layer and `file_id`. Header lines have no
+    integer encounter id, so they are left out wherever they stand.
+    """
+    raw = encounters.valid_raw_lines(read_csv(spark, extracts, EXTRACT_SCHEMA))
+    path = write_version(raw.select(*encounters.cleaned_columns(raw), "file_id"), f"{output_root.rstrip('/')}/{name}")
+    return spark.table(register_table(spark, database, name, path))
 
 
 def raw_to_curated_refresh(
@@ -155,15 +173,13 @@ def register_layer_tables(spark: SparkSession, paths: dict[str, str], database:
 
 def write_history(spark: SparkSession, history: DataFrame, output_root: str, database: str) -> DataFrame:
     """Write all encounter versions as table `encounter_history`; returns the table."""
-    path = f"{output_root.rstrip('/')}/encounter_history"
-    write_table(history, path)
+    path = write_version(history, f"{output_root.rstrip('/')}/encounter_history")
     return spark.table(register_table(spark, database, "encounter_history", path))
 
 
 def write_quarantine(spark: SparkSession, bad_lines: DataFrame, output_root: str, database: str) -> DataFrame:
     """Write the failing raw lines with their reasons as table `bad_raw_lines`; returns the table. The raw layer isn't touched."""
-    path = f"{output_root.rstrip('/')}/bad_raw_lines"
-    write_table(bad_lines, path)
+    path = write_version(bad_lines, f"{output_root.rstrip('/')}/bad_raw_lines")
     return spark.table(register_table(spark, database, "bad_raw_lines", path))
 
 
@@ -259,28 +275,36 @@ DEFAULT_CHECK_THRESHOLDS = {
 def quality_checks(
     clean: DataFrame, raw: DataFrame, lookup: DataFrame, thresholds: dict[str, float] | None = None
 ) -> DataFrame:
-    """One row per check: observed value, configured maximum and whether it passed."""
+    """One row per check: observed value, configured maximum and whether it passed.
+
+    Rows are counted per encounter id, which shows repeated ids and, joined to the
+    ids of the raw lines, rows without one. Each table is read once.
+    """
     limits = {**DEFAULT_CHECK_THRESHOLDS, **(thresholds or {})}
-    std = encounters.standardize_encounters(clean)
-    spec = F.col("medical_specialty")
-    clean_side = clean.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(spec.isNull() | (spec == F.lit("?"))).alias("missing_specialty"),
-        F.count_distinct("encounter_id").alias("distinct_keys"),
+    specialty = F.col("medical_specialty")
+    rows = clean.select(
+        "encounter_id",
+        (specialty.isNull() | (specialty == audits.MISSING_MARKER)).alias("missing"),
+        parse_decimal("time_in_hospital").isNull().alias("unparsed"),
+        parse_integer("admission_type_id").alias("admission_type_id"),
     )
-    stays = std.agg(F.count_if(F.col("time_in_hospital").isNull()).alias("unparsed_stay"))
-    admission = audits.admission_join_coverage(std, lookup).select("unmatched_rows")
-    recovery = audits.raw_recovery_coverage(clean, raw).select(F.col("unmatched_rows").alias("unrecovered"))
-    stacked = (
-        clean_side.select(
-            F.col("rows"), F.col("missing_specialty"), F.col("distinct_keys"),
-            *[F.lit(None).cast("bigint").alias(c) for c in ("unparsed_stay", "unmatched_rows", "unrecovered")],
-        )
-        .unionByName(stays, allowMissingColumns=True)
-        .unionByName(admission, allowMissingColumns=True)
-        .unionByName(recovery, allowMissingColumns=True)
+    labelled = label_codes(rows, "admission_type_id", code_dimension(lookup, "admission_type", "admission_type"), "admission_type")
+    per_id = labelled.groupBy("encounter_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("missing").alias("missing"),
+        F.count_if("unparsed").alias("unparsed"),
+        F.count_if(F.col("admission_type").isNull()).alias("unlabelled"),
+    )
+    matched = per_id.join(audits.raw_lines_per_encounter(raw).hint(encounters.FACT_JOIN), "encounter_id", "left")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    one = matched.agg(
+        total("n").alias("rows"),
+        total("missing").alias("missing_specialty"),
+        total("unparsed").alias("unparsed_stay"),
+        total("unlabelled").alias("unmatched_rows"),
+        total(F.when(F.col("lines").isNull(), F.col("n"))).alias("unrecovered"),
+        F.count("encounter_id").alias("distinct_keys"),
     )
-    one = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
     rows = F.col("rows")
     observed = {
         "missing_specialty_share": F.try_divide(F.col("missing_specialty"), rows),

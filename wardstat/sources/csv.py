@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Stands for an unquoted empty field, which is NULL, so that a quoted one stays empty text.
+NULL_FIELD = "\x00"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -17,11 +21,16 @@ def read_csv(
     With a schema, fields are read as declared and nothing is inferred. Without
     one, every column is text unless `infer` asks for an extra inference pass.
     Padding is preserved: cleaning rules, not the reader, decide what is blank.
+    Quotes within quoted fields are doubled. An empty field is NULL, a quoted empty
+    one is empty text.
     """
     reader = (
         spark.read.option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
+        .option("nullValue", NULL_FIELD)
+        .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
     )
     if schema is not None:

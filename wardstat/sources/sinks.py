@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardstat.sources.storage import child_names, committed
+
 
 def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -24,6 +27,22 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def write_version(df: DataFrame, path: str) -> str:
+    """Write `df` to a new folder under `path` and return that folder.
+
+    Nothing written earlier is touched: until the table is registered over the new
+    folder, and after a job that stopped midway, the previous version stays current.
+    """
+    target = f"{path.rstrip('/')}/{dt.datetime.now(dt.timezone.utc):v%Y%m%dT%H%M%S%fZ}"
+    df.write.parquet(target)
+    return target
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The newest folder under `path` whose write was finished."""
+    return next(f for n in reversed(child_names(spark, path)) if committed(spark, f := f"{path.rstrip('/')}/{n}"))
+
+
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> str:
     """(Re)register an external Parquet table over `path`; returns its qualified name.
 
@@ -40,8 +59,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
 
 
 def publish_table(spark: SparkSession, df: DataFrame, root: str, database: str, name: str) -> int:
-    """Write `df` to `<root>/<name>`, register it, and return its row count read back."""
-    path = f"{root.rstrip('/')}/{name}"
-    write_table(df, path)
+    """Write a new version of `df` under `<root>/<name>`, register it, and return its row count read back."""
+    path = write_version(df, f"{root.rstrip('/')}/{name}")
     qualified = register_table(spark, database, name, path)
     return spark.table(qualified).count()
