@@ -94,13 +94,12 @@ def test_upsert_is_the_same_however_files_are_split_and_restarted(spark, sf001,
     upsert.upsert_cleaned(spark, t.clean(), t.raw().where(F.col("file_id").isin(files[: len(files) // 2])), root)
     # A run that stops after writing its version but before committing it.
     pending = t.raw().where(~F.col("file_id").isin(files[: len(files) // 2]))
-    merged = upsert.merge_lines(spark.read.parquet(f"{root}/versions/v=0"), pending.where(F.col("file_id") == files[-1]))
-    write_table(merged, f"{root}/versions/v=1")
-    assert upsert.committed_version(spark, root) == 0
+    write_table(upsert.latest(upsert.landed_versions(pending.where(F.col("file_id") == files[-1]))), f"{root}/versions/v=1")
+    assert upsert.committed_versions(spark, root) == [0]
     result = upsert.upsert_cleaned(spark, t.clean(), t.raw(), root)
     assert_same_rows(result.collect(), expected, "split upsert")
     again = upsert.upsert_cleaned(spark, t.clean(), t.raw(), root)
-    assert upsert.committed_version(spark, root) == 1
+    assert upsert.committed_versions(spark, root) == [0, 2]
     assert_same_rows(again.collect(), expected, "rerun upsert")
 
 

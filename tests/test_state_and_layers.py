@@ -43,9 +43,24 @@ def test_lines_of_a_file_may_arrive_in_several_runs(spark, sf001, scratch):
     upsert.upsert_cleaned(spark, t.clean(), raw.where(half == 0), f"{scratch}/split", "upsert_split")
     again = upsert.upsert_cleaned(spark, t.clean(), raw.where(half == 1), f"{scratch}/split", "upsert_split")
     assert rows_of(again) == whole
-    last = upsert.committed_version(spark, f"{scratch}/split")
+    last = upsert.committed_versions(spark, f"{scratch}/split")
     upsert.upsert_cleaned(spark, t.clean(), raw.where(half == 0), f"{scratch}/split", "upsert_split")
-    assert upsert.committed_version(spark, f"{scratch}/split") == last
+    assert upsert.committed_versions(spark, f"{scratch}/split") == last
+
+
+def test_a_run_writes_what_its_files_bring(spark, scratch):
+    columns = [f.name for f in CLEAN_SCHEMA.fields]
+    snapshot = spark.range(1000).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields])
+    expected = {i: str(i) for i in range(1000)}
+    for run in range(6):
+        lines = raw_lines(spark, [{"encounter_id": str(e), "readmitted": f"r{run}", "file_id": run, "ingested_at": at(1 + run)} for e in (run, run + 1, 2000 + run)])
+        table = upsert.upsert_cleaned(spark, snapshot, lines, f"{scratch}/log", "upsert_log", compact_every=3)
+        expected |= {e: f"r{run}" for e in (run, run + 1, 2000 + run)}
+        assert {r.encounter_id: r.readmitted for r in table.collect()} == expected
+    assert table.columns == columns
+    assert rows_of(spark.table("upsert_log.encounter_cleaned")) == rows_of(table)
+    written = [spark.read.parquet(f"{scratch}/log/versions/v={v}").count() for v in range(6)]
+    assert written == [1001, 3, 3, 3, 1005, 3]  # the first and fifth write the whole table
 
 
 def test_state_outlives_the_application(scratch, odd):

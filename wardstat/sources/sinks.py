@@ -58,6 +58,14 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     return qualified
 
 
+def register_view(spark: SparkSession, database: str, name: str, query: str) -> str:
+    """(Re)register a view of `query`; returns its qualified name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
+    qualified = f"{database}.{name}"
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(qualified)} AS {query}")
+    return qualified
+
+
 def publish_table(spark: SparkSession, df: DataFrame, root: str, database: str, name: str) -> int:
     """Write a new version of `df` under `<root>/<name>`, register it, and return its row count read back."""
     path = write_version(df, f"{root.rstrip('/')}/{name}")
