@@ -1,8 +1,8 @@
-"""Latest and first versions of keyed records, without sorting whole groups.
+"""Latest and first versions of keyed records, as an aggregate.
 
-`max(struct(order..., values...))` is an ordinary aggregate: it is combined
-map-side, so a key with millions of versions costs one row per map task in the
-shuffle instead of a sort of the whole group.
+`max(struct(order..., values...))` is combined map-side. Spark sorts the rows by key
+within each task, but a key with millions of versions sends only one row per map task
+(and per distinct value, where these are counted) through the shuffle.
 """
 
 from __future__ import annotations
