@@ -131,6 +131,17 @@ def test_text_likelihood(docs, nothing):
     assert ppm.score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_likelihood_uses_every_string(spark):
+    """More different strings than tasks hold; the texts are random letters made up for this test."""
+    rng = np.random.default_rng(3)
+    texts = [rng.integers(97, 117, 100_000, np.uint8).tobytes().decode() for _ in range(45)] + ["abcabc \u00e9t\u00e9"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    score = {r.doc_id: r.score for r in ppm.score_texts(table, F.col("doc_id") < 44).collect()}
+    whole = ppm.build_trie(*np.unique(ppm.strings([t.encode() for t in texts[:44]])[0], return_counts=True))
+    for i in (0, 43, 44, 45):
+        assert score[i] == pytest.approx(ppm.byte_scores(whole, ppm.strings([texts[i].encode()])[0]).sum(), rel=1e-6)
+
+
 def test_tokens_equal_the_library(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
     library = sentencepiece.SentencePieceProcessor(model_file=path)

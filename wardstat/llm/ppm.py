@@ -6,10 +6,13 @@ pays for an escape, whose share is half a count from each different follower, an
 next shorter context, leaving out the bytes already ruled out (symbol exclusion).
 What remains in the end is shared evenly by the bytes never seen. Which bytes are
 ruled out depends on the context alone, so every denominator is worked out once,
-when the trie is built, and scoring a text is a few table lookups per byte.
+when the trie is built.
 
-Counting is a distributed sum over all training texts. The trie sent to the tasks
-is bounded: beyond `MAX_NODES` strings, the rarest are left out.
+Counting is a distributed sum over all texts. The trie is built in parts: strings
+whose contexts end in the same bytes share one, and every part has the complete
+counts of the shortest strings. A byte's score depends only on the few bytes before
+it, so each different string is scored once. Tasks hold the scores of the strings
+used most; a text's other strings are looked up by a join.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ from pyspark.sql import functions as F
 from wardstat.llm.common import in_small_batches, read, stage
 
 ORDER = 5
-MAX_NODES = 4_000_000
+#: Strings of up to so many bytes are known to all parts of the trie.
+SHARED = 3
+#: Different strings that a task counts before it sends them on, and about how many a part of the trie scores.
+COUNTED_STRINGS, STRINGS_PER_PART = 1_000_000, 200_000
 #: How much text is counted, and how much is scored, at once.
 SLICE_BYTES, SCORED_BYTES = 4 << 20, 1 << 20
 COUNTED_ROWS = 2500
@@ -36,8 +42,8 @@ DISCOUNT = 0.5
 #: Tells the end of a text, and fills the context before its start.
 END = b"\0"
 
-#: Words whose counts every task holds; others are looked up by a join.
-COMMON_WORDS = 1 << 18
+#: Words whose counts, and strings whose scores, every task holds; others are looked up by a join.
+COMMON_WORDS, COMMON_STRINGS = 1 << 18, 1 << 22
 END_WORD = b" "
 
 
@@ -60,10 +66,15 @@ def strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[real], starts - ORDER * np.arange(len(texts))
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.r_[True, values[1:] != values[:-1]]) if len(values) else np.zeros(0, int)
+
+
 def merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
+    first = run_starts(keys)
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
@@ -121,12 +132,17 @@ class Level(NamedTuple):
     left: np.ndarray
 
 
-def build_trie(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """The levels from the longest contexts to the empty one, from counts of strings of `ORDER` + 1 bytes."""
+def build_trie(keys: np.ndarray, counts: np.ndarray, shared: tuple[np.ndarray, np.ndarray] | None = None) -> list[Level]:
+    """The levels from the longest contexts to the empty one, from counts of strings of `ORDER` + 1 bytes.
+
+    For a part of the trie, `shared` has the counts of all strings of `SHARED` bytes.
+    """
     levels, sums = [], []
     for order in range(ORDER, -1, -1):
+        if shared and order + 1 == SHARED:
+            keys, counts = shared
         keys, counts = merged(keys & np.uint64((1 << 8 * (order + 1)) - 1), counts)
-        first = np.flatnonzero(np.r_[True, keys[1:] >> np.uint64(8) != keys[:-1] >> np.uint64(8)])
+        first = run_starts(keys >> np.uint64(8))
         sums.append((keys, counts.astype(float), keys[first] >> np.uint64(8), np.add.reduceat(counts, first).astype(float), np.diff(np.r_[first, len(keys)]).astype(float)))
     for depth, (keys, counts, names, total, kinds) in enumerate(sums):
         context = np.repeat(np.arange(len(names)), kinds.astype(int))
@@ -185,40 +201,69 @@ def slices(texts: list[bytes], size: int = SLICE_BYTES) -> Iterator[list[bytes]]
         yield part
 
 
-def text_scores(levels: list[Level], texts: list[bytes]) -> list[float]:
-    """log10 of the probability of each whole text and its end."""
-    scores = []
-    for part in slices(texts, SCORED_BYTES):
-        keys, starts = strings(part)
-        scores += np.add.reduceat(byte_scores(levels, keys), starts).tolist()
-    return scores
+def count_strings(texts: DataFrame) -> DataFrame:
+    """(string, n, uses) over all rows of `texts` (text, training): strings of `ORDER` + 1 bytes as longs.
 
+    `n` counts them in training texts, `uses` in all. Tasks sum before they send.
+    """
 
-def count_strings(texts: DataFrame) -> DataFrame:
-    """(string, n) over all rows of `texts` (one column): strings of `ORDER` + 1 bytes as longs. Tasks sum before they send."""
+    def sums(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts[:, 0]), pa.array(counts[:, 1])], ["string", "n", "uses"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        none = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64)
+        keys, counts = none
         for batch in in_small_batches(batches, COUNTED_ROWS):
-            for part in slices([folded(t) for t in batch.column(0).to_pylist()]):
-                new = np.unique(strings(part)[0], return_counts=True)
-                keys, counts = merged(np.concatenate([keys, new[0]]), np.concatenate([counts, new[1]]))
-                if len(keys) > MAX_NODES // 4:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["string", "n"])
-                    keys, counts = keys[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["string", "n"])
-
-    return texts.mapInArrow(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
-
-
-def fit_trie(texts: DataFrame) -> list[Level]:
-    """Learn from all rows of `texts` (one column). No rows give a model for which all bytes are alike."""
-    counts = stage(count_strings(texts), "byte-strings")
-    kept = counts.orderBy(F.desc("n"), "string").limit(MAX_NODES) if counts.count() > MAX_NODES else counts
-    table = kept.toArrow()
-    if not table.num_rows:
-        return []
-    return build_trie(table["string"].to_numpy().view(np.uint64), table["n"].to_numpy())
+            rows = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+            for training in (True, False):
+                for part in slices([folded(text) for text, learnt in rows if learnt == training]):
+                    new, uses = np.unique(strings(part)[0], return_counts=True)
+                    keys, counts = merged(np.concatenate([keys, new]), np.concatenate([counts, np.stack([uses * training, uses], axis=1)]))
+                    if len(keys) > COUNTED_STRINGS:
+                        yield sums(keys, counts)
+                        keys, counts = none
+        yield sums(keys, counts)
+
+    return texts.mapInArrow(count, "string long, n long, uses long").groupBy("string").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+
+
+def score_strings(counts: DataFrame) -> DataFrame:
+    """(string, uses, score) of all `counts`: log10 of the probability of each string's last byte after those before it."""
+    short = counts.where("n > 0").groupBy(F.col("string").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("short")).agg(F.sum("n").alias("n")).toArrow()
+    sent = counts.sparkSession.sparkContext.broadcast((short["short"].to_numpy().view(np.uint64), short["n"].to_numpy()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            table = pa.Table.from_batches(held)
+            keys, n = table["string"].to_numpy().view(np.uint64), table["n"].to_numpy()
+            scores = byte_scores(build_trie(keys[n > 0], n[n > 0], sent.value), keys)
+            yield from table.select(["string", "uses"]).append_column("score", pa.array(scores)).to_batches()
+
+    context_end = F.shiftright("string", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    parts = counts.repartition(counts.count() // STRINGS_PER_PART + 1, context_end)
+    return parts.mapInArrow(score, "string long, uses long, score double")
+
+
+def least_common_uses(scored: DataFrame) -> int:
+    """How often a string must be used to be among the `COMMON_STRINGS` that tasks hold."""
+    sizes = scored.groupBy("uses").agg(F.count(F.lit(1)).alias("n")).toArrow().sort_by([("uses", "descending")])
+    fit = int((np.cumsum(sizes["n"].to_numpy()) <= COMMON_STRINGS).sum())
+    return sizes["uses"][fit - 1].as_py() if fit else np.iinfo(np.int64).max
+
+
+def text_scores(table: Table, scores: np.ndarray, texts: list[bytes]) -> tuple[list[float], list[np.ndarray]]:
+    """For each whole text and its end: the sum of its strings' scores, and the strings that `table` doesn't hold."""
+    sums, others = [], []
+    for part in slices(texts, SCORED_BYTES):
+        keys, starts = strings(part)
+        row = table.find(keys)
+        held = row >= 0
+        by_byte = np.zeros(len(keys))
+        by_byte[held] = scores[row[held]]
+        sums += np.add.reduceat(by_byte, starts).tolist()
+        others += np.split(keys[~held].view(np.int64), np.cumsum(np.add.reduceat((~held).astype(np.int64), starts))[:-1])
+    return sums, others
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -251,34 +296,42 @@ def score_texts(docs: DataFrame, training: Column, *, doc_id: str = "doc_id", te
     common = stage(words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS), "common-words")
     table = common.toArrow()
     known_words = dict(zip(table["word"].to_pylist(), np.log10(table["n"].to_numpy() + 1.0).tolist()))
-    sent = spark.sparkContext.broadcast((fit_trie(learnt), known_words))
+    by_string = stage(score_strings(stage(count_strings(rows.select("text", "training")), "byte-strings")), "string-scores")
+    least = least_common_uses(by_string)
+    held = by_string.where(F.col("uses") >= least).select("string", "score").toArrow()
+    strings_, order = Table.build(held["string"].to_numpy().view(np.uint64))
+    sent = spark.sparkContext.broadcast((strings_, held["score"].to_numpy()[order], known_words))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, logs = sent.value
+        held_strings, held_scores, logs = sent.value
         for batch in in_small_batches(batches):
             texts = [folded(t) for t in batch.column("text").to_pylist()]
             tokens = [[*t.split(), END_WORD] for t in texts]
             found = [[logs[w] for w in t if w in logs] for t in tokens]
+            scores, unscored = text_scores(held_strings, held_scores, texts)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row"), batch.column("doc_id"), batch.column("training"),
                     pa.array([len(t) for t in tokens], pa.int64()), pa.array([len(f) for f in found], pa.int64()), pa.array([sum(f) for f in found], pa.float64()),
-                    pa.array([[w for w in t if w not in logs] for t in tokens], pa.list_(pa.binary())), pa.array(text_scores(levels, texts), pa.float64()),
+                    pa.array([[w for w in t if w not in logs] for t in tokens], pa.list_(pa.binary())), pa.array(unscored, pa.list_(pa.int64())), pa.array(scores, pa.float64()),
                 ],
-                ["row", "doc_id", "training", "n_tokens", "n_common", "common_sum", "others", "score"],
+                ["row", "doc_id", "training", "n_tokens", "n_common", "common_sum", "others", "unscored", "common_score"],
             )
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, training boolean, n_tokens long, n_common long, common_sum double, others array<binary>, score double"
+    schema = f"row long, doc_id {kind}, training boolean, n_tokens long, n_common long, common_sum double, others array<binary>, unscored array<long>, common_score double"
     scored = stage(rows.withColumn("row", F.monotonically_increasing_id()).mapInArrow(measure, schema), "scored-texts")
     others = scored.select(F.col("row").alias("of_row"), F.explode("others").alias("other"))
     rare = words.join(common.select("word"), "word", "left_anti")
     by_row = others.join(rare, F.col("other") == F.col("word")).groupBy("of_row").agg(F.count(F.lit(1)).alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"))
-    joined = scored.drop("others").join(by_row, F.col("row") == F.col("of_row"), "left")
+    unscored = scored.select(F.col("row").alias("string_row"), F.explode("unscored").alias("string"))
+    rare_scores = unscored.join(by_string.where(F.col("uses") < least), "string").groupBy("string_row").agg(F.sum("score").alias("rare_score"))
+    joined = scored.drop("others", "unscored").join(by_row, F.col("row") == F.col("of_row"), "left").join(rare_scores, F.col("row") == F.col("string_row"), "left")
     base = F.col("common_sum") + F.coalesce("rare_sum", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(train_tokens + vocabulary + 1)))
     return joined.select(
         "doc_id", "training", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )
 
 
