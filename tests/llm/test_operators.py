@@ -100,6 +100,13 @@ def test_surrogates_keep_type_format_and_identity(spark, docs, nothing):
     assert surrogates.replace_personal_data(nothing).count() == 0
 
 
+@pytest.mark.parametrize("before", ['"', "“", "(", "[", "by:", "and/", "–", "-", ""])
+def test_names_are_found_after_punctuation(before):
+    """The person is made up for this test."""
+    new, found = surrogates.replace_entities(f"He met {before}Mary Smith yesterday.", {})
+    assert found == 2 and "Mary" not in new and "Smith" not in new
+
+
 def test_clashing_surrogates_draw_again(spark, monkeypatch):
     first = surrogates.surrogate
     monkeypatch.setattr(surrogates, "SOUNDS", {"latin": ["ba"], "cyrillic": ["ба"]})

@@ -75,10 +75,9 @@ def script_of(word: str) -> str:
 
 def _persons(text: str) -> Iterator[Entity]:
     titled = any(t in text for t in GENDER_OF_TITLE)
-    if not titled and GENDER_OF_GIVEN.keys().isdisjoint(text.split()):
-        return
+    known = any(f"{name} " in text for name in GENDER_OF_GIVEN)
     kinds: dict[str, str] = {}
-    for found in (*(TITLED.finditer(text) if titled else ()), *KNOWN.finditer(text)):
+    for found in (*(TITLED.finditer(text) if titled else ()), *(KNOWN.finditer(text) if known else ())):
         *given, family = found["names"].split(" ")
         gender = GENDER_OF_TITLE.get(found.groupdict().get("title"), "neutral")
         if gender == "neutral":
