@@ -201,6 +201,13 @@ def test_vector_search(vectors, factor, least):
     assert found["query_id"].nunique() == 30 and hits >= least * 300
 
 
+def test_repeated_vectors_count_once(vectors):
+    _, table = vectors
+    twice = table.union(table)
+    found = vptree.nearest_neighbours(twice, twice.where("id = 20"), rows_per_shard=200).collect()
+    assert len({r.found_id for r in found}) == len(found) == 10
+
+
 def test_code_search_is_exact(spark):
     rng = random.Random(4)
     codes = [rng.getrandbits(64) for _ in range(300)] + [5] * 30

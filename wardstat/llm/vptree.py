@@ -98,13 +98,13 @@ def nearest_neighbours(
 
     Null, zero and non-finite vectors, or ones with a null component, take no part;
     nor do rows with a null id. Vectors are compared with those of equal length.
-    A query never finds rows of its own id. Fewer than k candidates give fewer
-    rows, empty tables none.
+    A query never finds rows of its own id. Repeated rows count once. Fewer than
+    k candidates give fewer rows, empty tables none.
     """
 
     def clean(rows: DataFrame) -> DataFrame:
         i, v = rows.columns[:2]
-        return rows.select(F.col(i).cast("long").alias("id"), F.col(v).alias("vector")).where(F.col("id").isNotNull() & sound_vector(F.col("vector")))
+        return rows.select(F.col(i).cast("long").alias("id"), F.col(v).alias("vector")).where(F.col("id").isNotNull() & sound_vector(F.col("vector"))).distinct()
 
     def by_width(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         widths = np.array([len(v) for v in table["vector"]], dtype=np.int64)
