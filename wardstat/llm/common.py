@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardstat.session import shared_dir
@@ -35,6 +35,24 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """`rows` with `place`, each row's place from 0 within its group in ascending `order`, and `group_size`.
+
+    Rows are sorted as a whole, so one group may spread over many tasks; only the
+    counts per group and task are added up in a window. Nulls come first, rows that
+    are alike in all of it in the order in which they are stored.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in (group, *order)]
+    in_order = rows.withColumn("stored", F.monotonically_increasing_id()).orderBy(*keys, "stored").drop("stored")
+    written = stage(in_order.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row", 33)), name)
+    parts = written.groupBy(F.col(group).alias("of_group"), F.col("part").alias("of_part")).agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    whole = Window.partitionBy("of_group")
+    before = F.coalesce(F.sum("n").over(whole.orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.select("of_group", "of_part", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("group_size"))
+    placed = written.join(parts, F.col(group).eqNullSafe(F.col("of_group")) & (F.col("part") == F.col("of_part")))
+    return placed.withColumn("place", F.col("row") + F.col("shift")).drop("row", "part", "of_group", "of_part", "shift")
+
+
 def hashed_fraction(row_id: Column, text: Column, seed: int) -> Column:
     """A number in (0, 1) that depends only on the row and the seed: of its id, or of its text where the id is null."""
     bits = F.shiftrightunsigned(F.xxhash64(row_id, F.when(row_id.isNull(), text), F.lit(seed)), 11)
