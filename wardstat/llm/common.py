@@ -43,14 +43,14 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFr
     are alike in all of it in the order in which they are stored.
     """
     keys = [F.col(c).asc_nulls_first() for c in (group, *order)]
-    in_order = rows.withColumn("stored", F.monotonically_increasing_id()).orderBy(*keys, "stored").drop("stored")
-    written = stage(in_order.withColumn("row", F.monotonically_increasing_id()).withColumn("part", F.shiftright("row", 33)), name)
-    parts = written.groupBy(F.col(group).alias("of_group"), F.col("part").alias("of_part")).agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+    in_order = rows.withColumn("stored_row", F.monotonically_increasing_id()).orderBy(*keys, "stored_row").drop("stored_row")
+    written = stage(in_order.withColumn("sorted_row", F.monotonically_increasing_id()).withColumn("sorted_task", F.shiftright("sorted_row", 33)), name)
+    parts = written.groupBy(F.col(group).alias("of_group"), F.col("sorted_task").alias("of_part")).agg(F.count(F.lit(1)).alias("n"), F.min("sorted_row").alias("first"))
     whole = Window.partitionBy("of_group")
     before = F.coalesce(F.sum("n").over(whole.orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = parts.select("of_group", "of_part", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("group_size"))
-    placed = written.join(parts, F.col(group).eqNullSafe(F.col("of_group")) & (F.col("part") == F.col("of_part")))
-    return placed.withColumn("place", F.col("row") + F.col("shift")).drop("row", "part", "of_group", "of_part", "shift")
+    placed = written.join(parts, F.col(group).eqNullSafe(F.col("of_group")) & (F.col("sorted_task") == F.col("of_part")))
+    return placed.withColumn("place", F.col("sorted_row") + F.col("shift")).drop("sorted_row", "sorted_task", "of_group", "of_part", "shift")
 
 
 def hashed_fraction(row_id: Column, text: Column, seed: int) -> Column:

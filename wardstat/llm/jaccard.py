@@ -79,7 +79,7 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int
                 "doc_id": batch.column(0),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64()),
-                "spare": pa.array([len(s) - int(np.bitwise_count(m).sum()) for s, m in zip(sets, maps)], pa.int64()),
+                "spare": pa.array([len(s) - int(np.bitwise_count(m.view(np.uint64)).sum()) for s, m in zip(sets, maps)], pa.int64()),
                 "bits": pa.array(list(maps), pa.list_(pa.int64())),
                 "shingles": pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary()),
             }
