@@ -64,24 +64,39 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def _packed(found: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: enough to tell the shingles of two texts apart, in three quarters of the space."""
+    return found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    found = np.zeros((len(data) // 6, 8), np.uint8)
+    found[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return found.view("<u8").ravel()
+
+
 def shingle_sets(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int) -> DataFrame:
     """(doc_id, n_shingles, set_id, spare, bits, shingles) of every row.
 
     `set_id` is a hash of the set and null if it is empty. `spare` is how many
-    shingles share their bit with another of the set.
+    shingles share their bit with another of the set. Repeated sets may lack `shingles`;
+    one row of each has them.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
         for batch in in_small_batches(batches):
             sets = [shingles(t.as_py(), words_per_shingle) for t in batch.column(1)]
             maps = [_bitmap(s) for s in sets]
+            ids = [xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+            new = [i not in seen and not seen.add(i) for i in ids]
             columns = {
                 "doc_id": batch.column(0),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_id": pa.array([xxhash.xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64()),
+                "set_id": pa.array(ids, pa.int64()),
                 "spare": pa.array([len(s) - int(np.bitwise_count(m.view(np.uint64)).sum()) for s, m in zip(sets, maps)], pa.int64()),
                 "bits": pa.array(list(maps), pa.list_(pa.int64())),
-                "shingles": pa.array([s.astype("<u8").tobytes() for s in sets], pa.binary()),
+                "shingles": pa.array([_packed(s) if first else None for s, first in zip(sets, new)], pa.binary()),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -95,24 +110,24 @@ def _class_of(found: np.ndarray) -> np.ndarray:
 
 
 def class_counts(sets: DataFrame) -> np.ndarray:
-    """How many shingles of all rows fall into each of the classes, whose number is fixed."""
+    """How many shingles of all sets fall into each of the classes, whose number is fixed."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CLASS_BITS, np.int64)
         for batch in in_small_batches(batches):
-            found = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u8")
+            found = _unpacked(b"".join(batch.column(0).to_pylist()))
             total += np.bincount(_class_of(found), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"class": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
 
-    counted = sets.select("shingles").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
+    counted = sets.where("shingles is not null").select("shingles").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(1 << CLASS_BITS, np.int64)
     total[counted["class"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
     return total
 
 
 def _lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, set_id, size): every set under its rarest shingles, where another set is listed too.
+    """(shingle, set_id, size): every set under its rarest shingles, mostly without those that no other set is listed under.
 
     Linked sets share at least `percent` of either one's shingles. So the share that a
     set may have for itself, and one shingle more, can't all be missing from the other.
@@ -120,24 +135,27 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
     counts = sets.sparkSession.sparkContext.broadcast(class_counts(sets))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in in_small_batches(batches):
-            posted: list[tuple[np.ndarray, int, int]] = []
-            for set_id, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if set_id not in seen:
-                    seen.add(set_id)
-                    found = np.frombuffer(value.as_py(), "<u8")
-                    first = len(found) - -(-percent * len(found) // 100) + 1
-                    posted.append((found[np.lexsort((found, counts.value[_class_of(found)]))[:first]].view(np.int64), set_id, len(found)))
+            posted, each = [], []
+            for value in batch.column(1):
+                found = _unpacked(value.as_py())
+                first = len(found) - -(-percent * len(found) // 100) + 1
+                posted.append(found[np.lexsort((found, counts.value[_class_of(found)]))[:first]].view(np.int64))
+                each.append((first, len(found)))
             if posted:
-                each = [len(p[0]) for p in posted]
-                ids, sizes = (np.repeat(np.array([p[i] for p in posted], np.int64), each) for i in (1, 2))
-                yield pa.RecordBatch.from_pydict({"shingle": np.concatenate([p[0] for p in posted]), "set_id": ids, "size": sizes})
+                times, sizes = np.array(each).T
+                ids = np.repeat(batch.column(0).to_numpy(), times)
+                yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(posted), "set_id": ids, "size": np.repeat(sizes, times)})
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Drop sorted rows that have a shingle to themselves, all but certainly; rows at a batch's ends stay."""
+        for batch in batches:
+            same = np.diff(batch.column(0).to_numpy()) == 0
+            yield batch.filter(pa.array(np.append(True, same) | np.append(same, True)))
 
-    posted = sets.where("set_id is not null").select("set_id", "shingles").mapInArrow(post, "shingle long, set_id long, size long")
-    posted = stage(posted, "postings")
-    shared = posted.groupBy(F.col("shingle").alias("common")).agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    return posted.join(shared, F.col("shingle") == F.col("common")).select("shingle", "set_id", "size").distinct()
+    kinds = "shingle long, set_id long, size long"
+    posted = sets.where("shingles is not null").select("set_id", "shingles").mapInArrow(post, kinds)
+    return posted.orderBy("shingle", "set_id").mapInArrow(shared, kinds).distinct()
 
 
 def _room(a: Column, b: Column, percent: int) -> Column:
@@ -151,14 +169,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of `pairs` (a, b) whose sets overlap enough, shingle by shingle."""
     pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
-    found = sets.select("set_id", "shingles").join(wanted, F.col("set_id") == F.col("wanted"), "left_semi").dropDuplicates(["set_id"])
+    found = sets.where("shingles is not null").select("set_id", "shingles").join(wanted, F.col("set_id") == F.col("wanted"), "left_semi").dropDuplicates(["set_id"])
     found = stage(found, "compared-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
             linked = []
             for one, other in zip(batch.column(2), batch.column(3)):
-                one, other = np.frombuffer(one.as_py(), "<u8"), np.frombuffer(other.as_py(), "<u8")
+                one, other = _unpacked(one.as_py()), _unpacked(other.as_py())
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(100 * both >= percent * (len(one) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
