@@ -21,6 +21,8 @@ from wardstat.llm.common import WORD, hashed_fraction, read, stage
 
 SLICES = 65536
 SEED = 20240601
+#: Documents of fewer words are fragments, which a mix takes less often; and the column that says how much less.
+FULL_LENGTH, PREFERENCE = 30, "mix_preference"
 
 
 def word_count(text: Column) -> Column:
@@ -143,6 +145,11 @@ def mix_sources(
     return chosen.select("doc", "size", "source_size", "target", copies.alias("copies"))
 
 
+def length_preference(text: str) -> Column:
+    """How much a document is liked for its length: fragments of under `FULL_LENGTH` words in proportion to it, others fully."""
+    return F.least(word_count(F.col(text)) / FULL_LENGTH, F.lit(1.0))
+
+
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """The mixed corpus itself: each document as often as it was taken."""
     times = F.when(F.col("copies") > 0, F.array_repeat(F.lit(True), F.col("copies"))).otherwise(F.array().cast("array<boolean>"))
@@ -151,8 +158,8 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
 
 def documents_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix takes whose sources weigh 1, 2, 3 in turn, at most three copies each."""
-    docs = read(spark, root, "documents").select("doc_id", "text", "source")
-    mixed = mix_sources(docs, rotating_weights(docs))
+    docs = read(spark, root, "documents").select("doc_id", "text", "source", length_preference("text").alias(PREFERENCE))
+    mixed = mix_sources(docs, rotating_weights(docs), preference=PREFERENCE)
     return mixed.select(
         F.col("doc.doc_id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken")
     )

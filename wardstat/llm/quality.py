@@ -3,15 +3,16 @@
 The text view sees how a text is written: which kinds of characters follow each
 other, how often words and lines repeat, how long words are. The metadata view
 sees source, language and size. Both start from the labelled documents. In each
-round, either view labels unlabelled documents that it is sure of, and the other
-view learns from them. In the end each view is calibrated on labelled documents
-set aside, and their log-odds are added, counting the base rate once.
+round, either view labels those of all unlabelled documents that it is sure of, and
+the other view learns from them: Spark adds up their slopes and curvatures, and the
+view takes one Newton step. In the end each view is calibrated on labelled documents set
+aside, and their log-odds are added, counting the base rate once.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm import logistic
-from wardstat.llm.common import read
+from wardstat.llm.common import read, stage
 
-#: Bounds of what the classifiers learn from, in documents.
-LABELLED_SAMPLE, UNLABELLED_SAMPLE = 12_000, 6_000
+#: Labelled documents that the classifiers learn from, at most.
+LABELLED_SAMPLE = 12_000
+#: Tasks that add up sums before they go to the driver.
+ADDING_TASKS = 8
 ROUNDS = 4
 SURE = 0.98
 SOURCES, LANGUAGES = 64, 16
@@ -103,26 +106,52 @@ def _base(y: np.ndarray) -> float:
     return float(np.log((y.sum() + 1) / (len(y) - y.sum() + 1)))
 
 
-def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled: tuple[np.ndarray, np.ndarray], rounds: int = ROUNDS) -> Classifier:
-    """Fit both views on every labelled document but each fifth, exchange sure labels, calibrate on the fifths left out."""
+class Sums(NamedTuple):
+    """What a view needs to know of documents to take a Newton step: their number, slope and curvature."""
+
+    n: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    @classmethod
+    def of(cls, view: View, x: np.ndarray, y: np.ndarray) -> Sums:
+        x = logistic.with_constant((x - view.centre) / view.scale)
+        p = logistic.sigmoid(x @ view.weights)
+        return cls(len(y), x.T @ (p - y), (x * (p * (1 - p))[:, None]).T @ x)
+
+    def plus(self, other: Sums, weight: float = 1.0) -> Sums:
+        return Sums(*(a + weight * b for a, b in zip(self, other)))
+
+
+def exchanged(teacher: View, pupil: View, seen: np.ndarray, learnt: np.ndarray) -> Sums:
+    """Sums for `pupil` over the documents whose label `teacher` is sure of, from either one's features."""
+    p = logistic.sigmoid(teacher.log_odds(seen))
+    sure = (p >= SURE) | (p <= 1 - SURE)
+    return Sums.of(pupil, learnt[sure], (p[sure] > 0.5).astype(float))
+
+
+def stepped(view: View, labelled: Sums, passed_on: Sums, ridge: float = 1.0) -> View:
+    """One Newton step. All labels passed on weigh at most as much as the given ones, however large the corpus."""
+    both = labelled.plus(passed_on, min(1.0, labelled.n / max(passed_on.n, 1)))
+    penalty = np.append(np.full(len(view.weights) - 1, ridge), 1e-6)
+    return view._replace(weights=view.weights - np.linalg.solve(both.curvature + np.diag(penalty + 1e-6), both.slope + penalty * view.weights))
+
+
+def co_train(views: tuple[np.ndarray, np.ndarray], y: np.ndarray, exchange: Callable[[list[View]], list[Sums]], rounds: int = ROUNDS) -> Classifier:
+    """Fit both views on the labelled documents but each fifth, exchange sure labels, calibrate on the fifths left out.
+
+    `exchange` gives what the text view, then the metadata view, learns from the
+    other over all unlabelled documents. With fewer than 50 labels none are left out,
+    and the views are calibrated on the documents they learned from.
+    """
     aside = np.arange(len(y)) % 5 == 4 if len(y) >= 50 else np.zeros(len(y), bool)
     check = aside if aside.any() else ~aside
-    learnt = [[x[~aside]] for x in views], [[y[~aside]] for _ in views]
-    left = np.ones(len(unlabelled[0]), bool)
     fitted = [fit_view(x[~aside], y[~aside]) for x in views]
     for _ in range(rounds):
-        odds = [calibrated(v, x[check], y[check]).log_odds(u) for v, x, u in zip(fitted, views, unlabelled)]
-        moved = np.zeros(len(left), bool)
-        for teacher, pupil in ((0, 1), (1, 0)):
-            p = logistic.sigmoid(odds[teacher])
-            sure = left & ((p >= SURE) | (p <= 1 - SURE))
-            learnt[0][pupil].append(unlabelled[pupil][sure])
-            learnt[1][pupil].append((p[sure] > 0.5).astype(float))
-            moved |= sure
-        if not moved.any():
+        passed_on = exchange([calibrated(v, x[check], y[check]) for v, x in zip(fitted, views)])
+        if not any(s.n for s in passed_on):
             break
-        left &= ~moved
-        fitted = [fit_view(np.concatenate(x), np.concatenate(t)) for x, t in zip(*learnt)]
+        fitted = [stepped(v, Sums.of(v, x[~aside], y[~aside]), s) for v, x, s in zip(fitted, views, passed_on)]
     text, metadata = (calibrated(v, x[check], y[check]) for v, x in zip(fitted, views))
     return Classifier(text, metadata, _base(y[check]))
 
@@ -138,32 +167,71 @@ def _named(docs: DataFrame, names: dict[str, str]) -> DataFrame:
     return docs.select(F.col(names.get("doc_id", "doc_id")).alias("doc_id"), *(F.col(names.get(k, k)).cast(t).alias(k) for k, t in kinds.items()))
 
 
+def _stored(features: np.ndarray) -> list[bytes]:
+    return [row.tobytes() for row in features.astype("<f2")]
+
+
+def _restored(column: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(column), "<f2").reshape(len(column), -1).astype(np.float64)
+
+
+def _exchange_over(unlabelled: DataFrame, views: list[View]) -> list[Sums]:
+    """Both views' sums over `unlabelled` (text, metadata: stored features), added up by tasks before they reach the driver."""
+
+    def as_rows(sums: list[Sums]) -> pd.DataFrame:
+        return pd.DataFrame({"pupil": [0, 1], "n": [float(s.n) for s in sums], "slope": [s.slope for s in sums], "curvature": [s.curvature.ravel() for s in sums]})
+
+    def no_sums() -> list[Sums]:
+        return [Sums(0, np.zeros(len(v.weights)), np.zeros((len(v.weights), len(v.weights)))) for v in views]
+
+    def added(total: list[Sums], rows: pd.DataFrame) -> list[Sums]:
+        for row in rows.itertuples(index=False):
+            total[row.pupil] = total[row.pupil].plus(Sums(row.n, row.slope, row.curvature.reshape(len(row.slope), -1)))
+        return total
+
+    def add_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = no_sums()
+        for rows in batches:
+            x = _restored(rows["text"]), _restored(rows["metadata"])
+            total = [total[pupil].plus(exchanged(views[1 - pupil], views[pupil], x[1 - pupil], x[pupil])) for pupil in (0, 1)]
+        yield as_rows(total)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = no_sums()
+        for rows in batches:
+            total = added(total, rows)
+        yield as_rows(total)
+
+    schema = "pupil int, n double, slope array<double>, curvature array<double>"
+    parts = unlabelled.mapInPandas(add_documents, schema).repartition(ADDING_TASKS).mapInPandas(add_up, schema)
+    return added(no_sums(), parts.toArrow().to_pandas())
+
+
 def fit_classifier(docs: DataFrame, labels: DataFrame, names: dict[str, str] | None = None) -> Classifier | None:
     """Learn from `labels` (doc_id, label 0 or 1) and documents without one; None if a class has no example.
 
-    The bounded samples are the documents whose hashed ids are smallest, so they
-    don't depend on order or partitioning. Null ids and labels aren't used.
+    At most `LABELLED_SAMPLE` labelled documents are used, those whose hashed ids are
+    smallest, so the choice doesn't depend on order or partitioning. Every document
+    without a label takes part in the exchange, null ids included. Null labels count as none.
     """
     docs = _named(docs, names or {})
-    labels = labels.toDF("labelled_id", "label").where("labelled_id is not null and label is not null").dropDuplicates(["labelled_id"])
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(labels, F.col("doc_id") == F.col("labelled_id"), "left")
-    ids = ids.select(F.col("doc_id").alias("sample_id"), F.col("label").cast("double").alias("label"), F.xxhash64("doc_id", F.lit(7)).alias("h"))
-    with_label = ids.where("label is not null").orderBy("h").limit(LABELLED_SAMPLE)
-    without = ids.where("label is null").orderBy("h").limit(UNLABELLED_SAMPLE)
-    sample = docs.join(F.broadcast(with_label.union(without)), F.col("doc_id") == F.col("sample_id"))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             text, metadata = _features(rows)
-            yield pd.DataFrame({"h": rows["h"], "label": rows["label"], "text": list(text), "metadata": list(metadata)})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "text": _stored(text), "metadata": _stored(metadata)})
 
-    rows = sample.mapInPandas(measure, "h long, label double, text array<double>, metadata array<double>").toPandas().sort_values("h")
-    known = rows["label"].notna()
-    y = rows.loc[known, "label"].to_numpy()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    features = stage(docs.mapInPandas(measure, f"doc_id {id_type}, text binary, metadata binary"), "quality-features")
+    labels = labels.toDF("labelled_id", "label").where("labelled_id is not null and label is not null").dropDuplicates(["labelled_id"])
+    has_label = F.col("doc_id") == F.col("labelled_id")
+    order = F.xxhash64("doc_id", F.lit(7))
+    sample = features.join(labels, has_label).orderBy(order, "text").limit(LABELLED_SAMPLE).select(F.col("label").cast("double"), "text", "metadata").toArrow().to_pandas()
+    y = sample["label"].to_numpy()
     if not len(y) or y.min() == y.max():
         return None
-    stacked = {flag: tuple(np.stack(rows.loc[known == flag, v].to_list()) if (known == flag).any() else np.zeros((0, len(rows[v].iloc[0]))) for v in ("text", "metadata")) for flag in (True, False)}
-    return co_train(stacked[True], y, stacked[False])
+    unlabelled = features.join(labels, has_label, "left_anti").select("text", "metadata")
+    return co_train((_restored(sample["text"]), _restored(sample["metadata"])), y, lambda views: _exchange_over(unlabelled, views))
 
 
 def score_quality(docs: DataFrame, model: Classifier | None, names: dict[str, str] | None = None) -> DataFrame:

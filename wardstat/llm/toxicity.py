@@ -24,7 +24,7 @@ from wardstat.llm.recurrent import GROUPS, STEMS, WORDS, WORD_SIZE, Adam, Vocabu
 
 #: Most documents of each label that the network learns from.
 SAMPLE_PER_LABEL = 2500
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 12
 EPOCHS, BATCH, RATE = 4, 128, 0.01
 #: Bytes of text that one pass of the network takes.
 PASS_BYTES = 8 << 20
