@@ -22,25 +22,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, the document with the smallest id, once. Documents without an id stay."""
-    classes = stage(simhash.near_duplicate_classes(docs), "classes")
-    copies = stage(classes.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct(), "copies")
-    repeated = classes.where("doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id")).agg(F.count(F.lit(1)).alias("n"))
-    repeated = stage(repeated.where("n > 1").select("repeated_id"), "repeated-ids")
-    firsts = docs.join(copies, F.col("doc_id") == F.col("copy_id"), "left_anti")
-    is_repeated = F.col("doc_id") == F.col("repeated_id")
-    return firsts.join(repeated, is_repeated, "left_anti").union(firsts.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id"]))
+    """Of each class of near duplicates, the document with the smallest id, once.
+
+    Rows are told apart by id and text, so different texts with one id, or without any, count as documents of their own.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("lost"), "doc_id", F.xxhash64("text").alias("text"))
+    rows = docs.select(key.alias("key"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"))
+    classes = stage(simhash.near_duplicate_classes(rows.select("key", "doc.text"), doc_id="key"), "classes")
+    copies = stage(classes.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct(), "copies")
+    repeated = classes.groupBy(F.col("doc_id").alias("again")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = stage(repeated.select("again"), "repeated-rows")
+    firsts = rows.join(copies, F.col("key") == F.col("copy"), "left_anti")
+    is_repeated = F.col("key") == F.col("again")
+    once = firsts.join(repeated, is_repeated, "left_semi").dropDuplicates(["key"])
+    return firsts.join(repeated, is_repeated, "left_anti").union(once).select("doc.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with surrogates for personal data and their length brought up to date."""
-    masked = surrogates.replace_personal_data(docs).drop("replaced")
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with surrogates for personal data and their length brought up to date. Null and empty texts stay."""
+    inner = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    masked = surrogates.replace_personal_data(docs.select("doc_id", "text", inner))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return masked.select(*(new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as a mix takes them whose sources weigh 1, 2, 3 in turn."""
-    return mixing.repeat_documents(mixing.mix_sources(docs, mixing.rotating_weights(docs)))
+    """Documents as often as a mix takes them whose sources weigh 1, 2, 3 in turn, short fragments less often. Texts without words go."""
+    liked = docs.withColumn(mixing.PREFERENCE, mixing.length_preference("text"))
+    mixed = mixing.mix_sources(liked, mixing.rotating_weights(docs), preference=mixing.PREFERENCE)
+    return mixing.repeat_documents(mixed).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
