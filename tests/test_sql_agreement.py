@@ -51,6 +51,8 @@ STATED = [
     "late_file_report",
     "cleaned_layer_upsert",
     "build_cleaned_layer",
+    "department_resource_use",
+    "department_kpis_as_of",
 ]
 
 

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.plans import audits, drivers, encounters, insights, jobs, kpis, landing, risk_model, upsert
+from wardstat.plans import answers, audits, drivers, encounters, insights, jobs, kpis, landing, patients, risk_model, running_counts, standing, upsert
 from wardstat.session import shared_dir, state_dir
 from wardstat.sources.tables import EncounterTables, table_path
 from wardstat.streaming import jobs as streams
@@ -163,6 +163,19 @@ def readmission_driver_ranking(spark: SparkSession, root: str) -> DataFrame:
     return drivers.readmission_driver_ranking(EncounterTables(spark, root).raw())
 
 
+def department_kpis_as_of(spark: SparkSession, root: str) -> DataFrame:
+    raw = EncounterTables(spark, root).raw()
+    return standing.department_kpis_as_of(encounters.encounter_history(raw), standing.month_starts(raw))
+
+
+def department_resource_use(spark: SparkSession, root: str) -> DataFrame:
+    return standing.department_resource_use(EncounterTables(spark, root).clean())
+
+
+def shrunken_department_rates(spark: SparkSession, root: str) -> DataFrame:
+    return standing.shrunken_department_rates(_std(spark, root))
+
+
 # Insights and dashboard datasets
 
 
@@ -298,6 +311,11 @@ def sender_data_quality(spark: SparkSession, root: str) -> DataFrame:
     return audits.sender_data_quality(t.raw(), t.landing_files())
 
 
+def sender_change_points(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return audits.sender_change_points(t.raw(), t.landing_files())
+
+
 def admission_mapping_audit(spark: SparkSession, root: str) -> DataFrame:
     t = EncounterTables(spark, root)
     return audits.admission_mapping_audit(encounters.standardize_encounters(t.clean()), t.code_lookup())
@@ -359,6 +377,23 @@ def kpi_quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return report.drop("run")
 
 
+def curated_sql_answers(spark: SparkSession, root: str) -> DataFrame:
+    t, out = EncounterTables(spark, root), _job_root(spark, "answers", root)
+    jobs.operational_kpi_job(spark, t.clean(), t.code_lookup(), f"{out}/curated", "curated_asked")
+    jobs.readmission_kpi_job(spark, t.clean(), t.raw(), f"{out}/curated", "curated_asked")
+    return answers.answer_statements(spark, answers.STATEMENTS, "curated_asked", f"{out}/answers")
+
+
+def distinct_patients_any_group(spark: SparkSession, root: str) -> DataFrame:
+    latest = encounters.latest_encounter_versions(EncounterTables(spark, root).raw())
+    return patients.distinct_patients_any_group(patients.store_patient_summaries(spark, latest, _job_root(spark, "patients", root)))
+
+
+def incremental_curated_kpis(spark: SparkSession, root: str) -> DataFrame:
+    t = EncounterTables(spark, root)
+    return running_counts.apply_landed_files(spark, t.raw(), t.code_lookup(), _job_root(spark, "running_counts", root))
+
+
 def cleaned_layer_upsert(spark: SparkSession, root: str) -> DataFrame:
     t = EncounterTables(spark, root)
     return upsert.upsert_cleaned(spark, t.clean(), t.raw(), _job_root(spark, "upsert", root))

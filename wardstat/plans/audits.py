@@ -57,13 +57,18 @@ def _rows_from_struct_array(one_row: DataFrame, structs: list[F.Column]) -> Data
 def _long_form(raw: DataFrame) -> DataFrame:
     """(column_name, value, missing) for every cell, values as text.
 
-    Text form is exact for every stored type: numbers and timestamps map to
-    distinct strings exactly when their values differ.
+    Text form is exact: numbers map to distinct strings exactly when their values
+    differ, and so do timestamps as microseconds, whatever the session's time zone.
     """
+
+    def as_text(c: str) -> F.Column:
+        stamp = isinstance(raw.schema[c].dataType, T.TimestampType)
+        return (F.unix_micros(c) if stamp else F.col(c)).cast("string")
+
     cells = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(c).cast("string").alias("value"),
+            as_text(c).alias("value"),
             _missing(raw, c).alias("missing"),
         )
         for c in raw.columns
@@ -407,12 +412,8 @@ def labelled_encounters(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def sender_data_quality(raw: DataFrame, landing: DataFrame) -> DataFrame:
-    """Per sending site: lines, and the shares that lack a department or a readable stay, or were truncated or merged.
-
-    Lines are counted per file before senders are joined. Senders without lines
-    have NULL shares; lines of unknown files form a row with a NULL sender.
-    """
+def faults_per_file(raw: DataFrame) -> tuple[DataFrame, list[str]]:
+    """(file_id, n, one count per fault): lines per file, and those that lack a department or a readable stay, or were truncated or merged."""
     tail = RAW_TEXT_COLUMNS[RAW_TEXT_COLUMNS.index("time_in_hospital") : RAW_TEXT_COLUMNS.index("readmitted") + 1]
     faults = {
         "missing_specialty": F.col("medical_specialty").isNull() | (F.col("medical_specialty") == "?"),
@@ -420,7 +421,17 @@ def sender_data_quality(raw: DataFrame, landing: DataFrame) -> DataFrame:
         "truncated": reduce(and_, [F.col(c).isNull() for c in ("encounter_id", *tail)]),
         "merged": F.col("medical_specialty").contains(","),
     }
-    per_file = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+    counts = raw.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"), *[F.count_if(fault).alias(name) for name, fault in faults.items()])
+    return counts, list(faults)
+
+
+def sender_data_quality(raw: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per sending site: lines, and the shares that lack a department or a readable stay, or were truncated or merged.
+
+    Lines are counted per file before senders are joined. Senders without lines
+    have NULL shares; lines of unknown files form a row with a NULL sender.
+    """
+    per_file, faults = faults_per_file(raw)
     per_sender = landing.select("file_id", "sender").join(per_file, "file_id", "full").groupBy("sender").agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("lines"), *[F.sum(name).alias(name) for name in faults]
     )
@@ -428,6 +439,55 @@ def sender_data_quality(raw: DataFrame, landing: DataFrame) -> DataFrame:
     return per_sender.select("sender", "lines", *shares).orderBy(F.asc_nulls_last("sender"))
 
 
+def sender_change_points(raw: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per sending site and kind of fault: the run of consecutive files that holds most faulty lines beyond the site's own average.
+
+    A file's excess is scaled by the sender's lines, so sums stay whole numbers and
+    ties are exact. With running sums, the best run that ends at a file starts right
+    after the lowest sum before it: one pass over a sender's files finds the best of all.
+    """
+    counts, faults = faults_per_file(raw)
+    files = landing.select("file_id", "sender", "landed_at").join(counts, "file_id")
+    measures = F.array(*(F.struct(F.lit(f"{name}_share").alias("measure"), F.col(name).alias("faulty")) for name in faults))
+    rows = files.select("sender", "landed_at", "file_id", "n", F.explode(measures).alias("m")).select("sender", "landed_at", "file_id", "n", "m.*")
+    group = Window.partitionBy("sender", "measure")
+    in_order = group.orderBy("landed_at", "file_id")
+    exact = "decimal(38,0)"
+    rows = rows.withColumns({"lines": F.sum("n").over(group), "all_faulty": F.sum("faulty").over(group), "nth": F.row_number().over(in_order)})
+    excess = F.col("faulty").cast("decimal(19,0)") * F.col("lines").cast("decimal(19,0)") - F.col("n").cast("decimal(19,0)") * F.col("all_faulty").cast("decimal(19,0)")
+    upto = {"sum": F.sum(excess.cast(exact)).over(in_order), "sum_n": F.sum("n").over(in_order), "sum_faulty": F.sum("faulty").over(in_order)}
+    rows = rows.withColumns({k: v.cast(exact) if k == "sum" else v for k, v in upto.items()})
+    # What stands before each file, were it the first of the run.
+    before = F.struct(
+        F.coalesce(F.lag("sum").over(in_order), F.lit(0).cast(exact)).alias("sum"),
+        "nth",
+        F.coalesce(F.lag("sum_n").over(in_order), F.lit(0)).alias("n"),
+        F.coalesce(F.lag("sum_faulty").over(in_order), F.lit(0)).alias("faulty"),
+        F.col("landed_at").alias("since"),
+    )
+    rows = rows.withColumn("before", before).withColumn("start", F.min("before").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    run = F.struct(
+        (F.col("sum") - F.col("start.sum")).alias("excess"),
+        (-F.col("start.nth")).alias("start"),
+        (-F.col("nth")).alias("end"),
+        F.col("start.since").alias("since"),
+        F.col("landed_at").alias("until"),
+        (F.col("sum_n") - F.col("start.n")).alias("n"),
+        (F.col("sum_faulty") - F.col("start.faulty")).alias("faulty"),
+    )
+    best = rows.groupBy("sender", "measure").agg(F.max(run).alias("run"), F.first("lines").alias("lines"), F.first("all_faulty").alias("all_faulty"))
+    found = F.col("run.excess") > 0
+    return best.select(
+        "sender",
+        "measure",
+        F.when(found, F.col("run.since")).alias("worse_from"),
+        F.when(found, F.col("run.until")).alias("worse_until"),
+        F.when(found, F.col("run.excess").cast("double") / F.col("lines")).otherwise(0.0).alias("excess_lines"),
+        F.when(found, F.col("run.faulty") / F.col("run.n")).alias("stretch_share"),
+        F.when(found, F.try_divide(F.col("all_faulty") - F.col("run.faulty"), F.col("lines") - F.col("run.n"))).alias("other_share"),
+    ).orderBy("sender", "measure")
+
+
 #: Admission labels as the KPI job names them.
 ADMISSION_LABELS = {
     1: "Emergency", 2: "Urgent", 3: "Elective", 4: "Newborn",

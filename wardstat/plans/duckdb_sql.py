@@ -533,3 +533,34 @@ SELECT a.file_id, a.sender, a.extract_to, a.landed_at,
 FROM f a JOIN f b ON b.extract_to > a.extract_to AND b.landed_at < a.landed_at
 GROUP BY a.file_id, a.sender, a.extract_to, a.landed_at
 """
+
+DEPARTMENT_RESOURCE_USE_SQL = f"""
+WITH s AS (
+  SELECT CASE WHEN medical_specialty IS NULL OR medical_specialty = '?' THEN 'Unknown' ELSE trim(medical_specialty, ' ') END AS medical_specialty,
+         {dec_text('time_in_hospital')} AS stay, num_lab_procedures, num_procedures, num_medications
+  FROM encounter_clean),
+d AS (
+  SELECT medical_specialty, count(*) AS total_visits, coalesce(sum(stay), 0) AS bed_days, avg(num_lab_procedures) AS avg_lab_procedures,
+         avg(num_procedures) AS avg_procedures, avg(num_medications) AS avg_medications
+  FROM s GROUP BY medical_specialty)
+SELECT medical_specialty, total_visits, bed_days, total_visits / NULLIF(sum(total_visits) OVER (), 0) AS visit_share,
+       bed_days / NULLIF(sum(bed_days) OVER (), 0) AS bed_day_share, avg_lab_procedures, avg_procedures, avg_medications
+FROM d
+"""
+
+DEPARTMENT_KPIS_AS_OF_SQL = f"""
+WITH lines AS (SELECT {CLEANED_SELECT}, file_id, ingested_at FROM ({VALID_RAW})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY encounter_id, ingested_at ORDER BY file_id DESC, {LATEST_TIE_BREAK}) AS rn FROM lines),
+history AS (
+  SELECT CASE WHEN medical_specialty IS NULL OR medical_specialty = '?' THEN 'Unknown' ELSE trim(medical_specialty, ' ') END AS medical_specialty,
+         {dec_text('time_in_hospital')} AS stay, readmitted, ingested_at AS valid_from,
+         lead(ingested_at) OVER (PARTITION BY encounter_id ORDER BY ingested_at) AS valid_to
+  FROM ranked WHERE rn = 1),
+ends AS (SELECT date_trunc('month', min(valid_from) + INTERVAL 1 MONTH - INTERVAL 1 MICROSECOND) AS first_month,
+                date_trunc('month', max(valid_from) + INTERVAL 1 MONTH - INTERVAL 1 MICROSECOND) AS last_month FROM history),
+moments AS (SELECT unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS as_of FROM ends)
+SELECT as_of, medical_specialty, count(*) AS total_visits, {half_up('avg(stay)', 2)} AS avg_los_days,
+       count(*) FILTER ({R30}) AS readmit_30_day_count, {pct(f'count(*) FILTER ({R30})', 'count(*)')} AS readmit_30_day_rate_pct
+FROM moments JOIN history ON valid_from <= as_of AND (valid_to IS NULL OR as_of < valid_to)
+GROUP BY as_of, medical_specialty
+"""

@@ -18,11 +18,13 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files with a header.
 
-    With a schema, fields are read as declared and nothing is inferred. Without
+    With a schema, fields are read as declared and nothing is inferred; a header that
+    names other columns, or in another order, is an error. Without
     one, every column is text unless `infer` asks for an extra inference pass.
     Padding is preserved: cleaning rules, not the reader, decide what is blank.
     Quotes within quoted fields are doubled. An empty field is NULL, a quoted empty
-    one is empty text.
+    one is empty text. Quoted values may hold line breaks, so one task reads a whole
+    file: land large extracts as several files.
     """
     reader = (
         spark.read.option("header", "true")
@@ -31,6 +33,8 @@ def read_csv(
         .option("escape", '"')
         .option("nullValue", NULL_FIELD)
         .option("emptyValue", "")
+        .option("multiLine", "true")
+        .option("enforceSchema", "false")
         .option("mode", "PERMISSIVE")
     )
     if schema is not None:

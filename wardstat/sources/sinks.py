@@ -38,9 +38,9 @@ def write_version(df: DataFrame, path: str) -> str:
     return target
 
 
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The newest folder under `path` whose write was finished."""
-    return next(f for n in reversed(child_names(spark, path)) if committed(spark, f := f"{path.rstrip('/')}/{n}"))
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest folder under `path` whose write was finished; None if there is none."""
+    return next((f for n in reversed(child_names(spark, path)) if committed(spark, f := f"{path.rstrip('/')}/{n}")), None)
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str) -> str:
