@@ -8,7 +8,8 @@ Every list is a tree. A leaf holds a set's size and a bitmap of its shingles; a
 over up to sixteen others holds their range of sizes and their bitmaps combined
 by OR. All trees are traversed at once, from the roots down, by pairs of nodes.
 A pair is pruned if the sizes and the common bits leave no room for a large enough
-overlap. What reaches the leaves is compared shingle by shingle.
+overlap. What reaches the leaves is compared shingle by shingle: first those in one
+eighth of the range of hashes, which is enough to part unlike sets, then all.
 
 Groups of thousands of copies would still have to be compared pair by pair. But
 only what is connected matters. So neighbours in the lists are compared first, and
@@ -17,7 +18,7 @@ nodes whose sets are all known to be connected to each other are pruned as well.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -36,6 +37,8 @@ LONGS, FAN_BITS = 16, 4
 CLASS_BITS = 16
 #: Neighbours are compared within stretches of this many places of a list.
 STRETCH = 4096
+HEAD_END = np.uint64(1 << 61)
+WHOLE = "concat(head, tail)"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,11 +79,12 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, spare, bits, shingles) of every row.
+    """(doc_id, n_shingles, set_id, spare, bits, head, tail) of every row.
 
     `set_id` is a hash of the set and null if it is empty. `spare` is how many
-    shingles share their bit with another of the set. Repeated sets may lack `shingles`;
-    one row of each has them.
+    shingles share their bit with another of the set. `head` has the shingles in the
+    lowest eighth of the range of hashes, `tail` the others. Repeated sets may lack
+    both; one row of each has them.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,13 +100,14 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int
                 "set_id": pa.array(ids, pa.int64()),
                 "spare": pa.array([len(s) - int(np.bitwise_count(m.view(np.uint64)).sum()) for s, m in zip(sets, maps)], pa.int64()),
                 "bits": pa.array(list(maps), pa.list_(pa.int64())),
-                "shingles": pa.array([_packed(s) if first else None for s, first in zip(sets, new)], pa.binary()),
+                "head": pa.array([_packed(s[: np.searchsorted(s, HEAD_END)]) if first else None for s, first in zip(sets, new)], pa.binary()),
+                "tail": pa.array([_packed(s[np.searchsorted(s, HEAD_END) :]) if first else None for s, first in zip(sets, new)], pa.binary()),
             }
             yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return stage(rows.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, set_id long, spare long, bits array<long>, shingles binary"), "shingle-sets")
+    return stage(rows.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, set_id long, spare long, bits array<long>, head binary, tail binary"), "shingle-sets")
 
 
 def _class_of(found: np.ndarray) -> np.ndarray:
@@ -120,7 +125,7 @@ def class_counts(sets: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"class": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
 
-    counted = sets.where("shingles is not null").select("shingles").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
+    counted = sets.where("head is not null").select(F.expr(WHOLE)).mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(1 << CLASS_BITS, np.int64)
     total[counted["class"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
     return total
@@ -154,7 +159,7 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
             yield batch.filter(pa.array(np.append(True, same) | np.append(same, True)))
 
     kinds = "shingle long, set_id long, size long"
-    posted = sets.where("shingles is not null").select("set_id", "shingles").mapInArrow(post, kinds)
+    posted = sets.where("head is not null").select("set_id", F.expr(WHOLE)).mapInArrow(post, kinds)
     return posted.orderBy("shingle", "set_id").mapInArrow(shared, kinds).distinct()
 
 
@@ -165,25 +170,38 @@ def _room(a: Column, b: Column, percent: int) -> Column:
     return sizes & ((F.least(a["spare"], b["spare"]) + common) * (100 + percent) >= (a["lo"] + b["lo"]) * percent)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of `pairs` (a, b) whose sets overlap enough, shingle by shingle."""
-    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+def _sifted(pairs: DataFrame, sets: DataFrame, part: Column, passes: Callable[[int, int, int, int, int], bool], name: str) -> DataFrame:
+    """Those of `pairs` (a, b) for which `passes` holds: of the shingles in `part` that both and either have, and the sets' sizes."""
     wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
-    found = sets.where("shingles is not null").select("set_id", "shingles").join(wanted, F.col("set_id") == F.col("wanted"), "left_semi").dropDuplicates(["set_id"])
-    found = stage(found, "compared-sets")
+    found = sets.where("head is not null").select("set_id", F.struct(F.col("n_shingles").alias("size"), part.alias("part")).alias("set"))
+    found = stage(found.join(wanted, F.col("set_id") == F.col("wanted"), "left_semi").dropDuplicates(["set_id"]), "compared-sets")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
-            linked = []
+            kept = []
             for one, other in zip(batch.column(2), batch.column(3)):
-                one, other = _unpacked(one.as_py()), _unpacked(other.as_py())
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * both >= percent * (len(one) + len(other) - both))
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+                x, y = _unpacked(one["part"].as_py()), _unpacked(other["part"].as_py())
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                kept.append(passes(both, len(x), len(y), one["size"].as_py(), other["size"].as_py()))
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
     one = pairs.join(found.toDF("id", "one"), F.col("a") == F.col("id")).select("a", "b", "one")
     both = one.join(found.toDF("id", "other"), F.col("b") == F.col("id")).select("a", "b", "one", "other")
-    return stage(both.mapInArrow(compare, "a long, b long"), "links")
+    return stage(both.mapInArrow(compare, "a long, b long"), name)
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of `pairs` (a, b) whose sets overlap enough, shingle by shingle."""
+
+    def may_link(both: int, x: int, y: int, one: int, other: int) -> bool:
+        """Linked sets differ in at most (100 - percent) / percent of the smaller one, so their heads can't differ in more."""
+        return percent * (x + y - 2 * both) <= (100 - percent) * min(one, other)
+
+    def link(both: int, x: int, y: int, one: int, other: int) -> bool:
+        return 100 * both >= percent * (x + y - both)
+
+    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    return _sifted(_sifted(pairs, sets, F.col("head"), may_link, "likely-pairs"), sets, F.expr(WHOLE), link, "links")
 
 
 def _neighbours(lists: DataFrame) -> DataFrame:
