@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +36,19 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_stage(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """`df` staged for steps whose results are written before the block ends; then the folder made here is removed."""
+    path = scratch(df.sparkSession, name)
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        context = df.sparkSession.sparkContext
+        own = context._jvm.org.apache.hadoop.fs.Path(path)
+        own.getFileSystem(context._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """`rows` with `place`, each row's place from 0 within its group in ascending `order`, and `group_size`.
 

@@ -27,12 +27,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardstat.llm.common import in_small_batches, numbered, read, stage
+from wardstat.llm.common import in_small_batches, numbered, passing_stage, read, stage
 from wardstat.llm.components import connected_components
 
 SHINGLE_WORDS, PERCENT = 3, 90
 #: Bitmaps have this many longs; nodes have 2**FAN_BITS children.
-LONGS, FAN_BITS = 16, 4
+LONGS, FAN_BITS = 8, 4
 #: Shingles are counted in this many classes, to tell common ones from rare ones.
 CLASS_BITS = 16
 #: Neighbours are compared within stretches of this many places of a list.
@@ -174,7 +174,7 @@ def _sifted(pairs: DataFrame, sets: DataFrame, part: Column, passes: Callable[[i
     """Those of `pairs` (a, b) for which `passes` holds: of the shingles in `part` that both and either have, and the sets' sizes."""
     wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
     found = sets.where("head is not null").select("set_id", F.struct(F.col("n_shingles").alias("size"), part.alias("part")).alias("set"))
-    found = stage(found.join(wanted, F.col("set_id") == F.col("wanted"), "left_semi").dropDuplicates(["set_id"]), "compared-sets")
+    found = found.join(wanted, F.col("set_id") == F.col("wanted"), "left_semi").dropDuplicates(["set_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
@@ -185,9 +185,10 @@ def _sifted(pairs: DataFrame, sets: DataFrame, part: Column, passes: Callable[[i
                 kept.append(passes(both, len(x), len(y), one["size"].as_py(), other["size"].as_py()))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    one = pairs.join(found.toDF("id", "one"), F.col("a") == F.col("id")).select("a", "b", "one")
-    both = one.join(found.toDF("id", "other"), F.col("b") == F.col("id")).select("a", "b", "one", "other")
-    return stage(both.mapInArrow(compare, "a long, b long"), name)
+    with passing_stage(found, "compared-sets") as found:
+        one = pairs.join(found.toDF("id", "one"), F.col("a") == F.col("id")).select("a", "b", "one")
+        both = one.join(found.toDF("id", "other"), F.col("b") == F.col("id")).select("a", "b", "one", "other")
+        return stage(both.mapInArrow(compare, "a long, b long"), name)
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -210,6 +211,16 @@ def _neighbours(lists: DataFrame) -> DataFrame:
     return lists.select(F.col("set_id").alias("a"), F.lead("set_id").over(order).alias("b")).where("b is not null").distinct()
 
 
+def _in_company(lists: DataFrame, percent: int) -> DataFrame:
+    """Rows of lists of three and more with a neighbour of similar size; others can't be linked here. Shorter lists have been compared."""
+    order = Window.partitionBy("shingle", F.floor(F.col("place") / STRETCH)).orderBy("place")
+    before = F.lag("size").over(order) * 100 >= F.col("size") * percent
+    after = F.col("size") * 100 >= F.lead("size").over(order) * percent
+    at_edge = (F.col("place") % STRETCH).isin(0, STRETCH - 1) & (F.col("group_size") > STRETCH)
+    near = lists.where("group_size > 2").withColumn("near", at_edge | F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False)))
+    return near.where("near").select("shingle", "set_id", "size")
+
+
 def _parents(nodes: DataFrame) -> DataFrame:
     alike = (F.count("part") == F.count(F.lit(1))) & (F.min("part") == F.max("part"))
     return nodes.groupBy("shingle", F.shiftright("place", FAN_BITS).alias("place"), "height").agg(
@@ -255,8 +266,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     links = _links(near.where(_room(F.col("one"), F.col("other"), percent)), sets, percent)
     parts = connected_components(links)
 
-    longer = lists.where("group_size > 2").select("shingle", "set_id", "size")
-    longer = longer.join(parts, F.col("set_id") == F.col("node"), "left").select("shingle", "set_id", "size", F.coalesce("root", "set_id").alias("part"))
+    longer = _in_company(lists, percent).join(parts, F.col("set_id") == F.col("node"), "left").select("shingle", "set_id", "size", F.coalesce("root", "set_id").alias("part"))
     longer = numbered(longer, "shingle", ["part", "size", "set_id"], "lists")
     height = F.ceil(F.round(F.log2("group_size"), 9) / FAN_BITS).alias("height")
     leaves = longer.join(maps, F.col("set_id") == F.col("map_id")).select("shingle", "place", height, "set_id", "part", "map.*")
