@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from wardstat.llm import hamming, mixing, pieces, ppm, quality, simhash, surrogates, toxicity, vptree, warc
+from wardstat.llm import components, hamming, mixing, pieces, ppm, quality, simhash, surrogates, toxicity, vptree, warc
 from wardstat.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string"
@@ -44,6 +44,17 @@ def test_components(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
 
 
+@pytest.mark.parametrize("block", [1 << 18, 7])
+def test_components_of_shuffled_chains(spark, monkeypatch, block):
+    """Small blocks leave chains that only the steps over the whole table join."""
+    monkeypatch.setattr(components, "BLOCK", block)
+    nodes = random.Random(4).sample(range(-(10**12), 10**12), 90)
+    chains = [nodes[:60], nodes[60:88], nodes[88:]]
+    links = [link for chain in chains for link in zip(chain, chain[1:])]
+    found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
+    assert found == {n: min(chain) for chain in chains for n in chain}
+
+
 def test_any_four_positions_hold_a_triple():
     triples = simhash.position_triples()
     assert len(set(triples)) == 20 and all(any(set(t) <= set(q) for t in triples) for q in combinations(range(8), 4))
