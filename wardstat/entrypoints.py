@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.plans import answers, audits, drivers, encounters, insights, jobs, kpis, landing, patients, risk_model, running_counts, standing, upsert
+from wardstat.plans import answers, audits, drivers, encounters, insights, jobs, kpis, landing, patients, patterns, risk_model, running_counts, standing, upsert
 from wardstat.session import shared_dir, state_dir
 from wardstat.sources.tables import EncounterTables, table_path
 from wardstat.streaming import jobs as streams
@@ -443,3 +443,8 @@ def risk_scored_encounters(spark: SparkSession, root: str) -> DataFrame:
     features = risk_model.encounter_features(t.clean(), t.raw()).checkpoint()  # fitting, quantiles and scores all read them
     model = risk_model.fit_risk_model(features)
     return risk_model.score_encounters(model, features)
+
+
+def diagnosis_patterns(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)  # checkpoints go there
+    return patterns.diagnosis_patterns(EncounterTables(spark, root).raw())
