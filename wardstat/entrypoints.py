@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.plans import answers, audits, drivers, encounters, insights, jobs, kpis, landing, patients, patterns, risk_model, running_counts, standing, upsert
+from wardstat.plans import answers, audits, certainty, drivers, encounters, insights, jobs, kpis, landing, patients, patterns, risk_model, running_counts, standing, upsert
 from wardstat.session import shared_dir, state_dir
 from wardstat.sources.tables import EncounterTables, table_path
 from wardstat.streaming import jobs as streams
@@ -448,3 +448,9 @@ def risk_scored_encounters(spark: SparkSession, root: str) -> DataFrame:
 def diagnosis_patterns(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)  # checkpoints go there
     return patterns.diagnosis_patterns(EncounterTables(spark, root).raw())
+
+
+def readmission_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    shared_dir(spark)  # checkpoints go there
+    weighted = _weighted(spark, root, attributes=())
+    return certainty.readmission_rate_intervals(kpis.readmission_by_department(weighted), weighted)
