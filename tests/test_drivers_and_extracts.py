@@ -84,6 +84,12 @@ def test_snapshot_audit_finds_values_no_line_has(spark):
     assert {(r.compared_rows, r.differing_rows, r.differing_share) for r in empty} == {(0, 0, None)}
 
 
+def test_snapshot_audit_sends_whole_rows_not_cells(spark, capsys):
+    audits.cleaned_snapshot_audit(clean_rows(spark, [{}]), raw_rows(spark, [{}])).explain()
+    below_the_cells = capsys.readouterr().out.rsplit("Generate explode", 1)[1]
+    assert "Exchange hashpartitioning(encounter_id" in below_the_cells
+
+
 def test_csv_extracts_come_back_exactly(spark, scratch):
     texts = [None, "", "?", " ? ", "\tA", " A", 'a "quoted", merged,,line', '"', "\\", 'x\\"', " padded ", "'", "#1"]
     rows = [{"medical_specialty": t, "readmitted": texts[-i], "file_id": i % 3} for i, t in enumerate(texts)]

@@ -211,28 +211,37 @@ def repeat_patients(clean: DataFrame) -> DataFrame:
 def cleaned_snapshot_audit(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """Per cleaned column, rows holding a value that none of the encounter's raw lines has.
 
-    The cells of both tables are counted together per (encounter, column, value),
-    then per (encounter, column). No row meets another, so an encounter that repeats
-    often on both sides costs no more than its rows.
+    Equal rows of both tables are counted together first. Most cleaned rows equal a raw
+    line in every column and are settled by that; only encounters with other cleaned rows
+    are compared cell by cell, counted per (encounter, column, value). No row meets another,
+    so an encounter that repeats often on both sides costs no more than its rows.
     """
     columns = [c for c in CLEAN_COLUMNS if c != "encounter_id"]
-    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns)))
 
-    def long_form(df: DataFrame, cleaned: int) -> DataFrame:
-        known = df.where(F.col("encounter_id").isNotNull())
-        return known.select("encounter_id", cells.alias("cell"), F.lit(cleaned).alias("cleaned")).select("encounter_id", "cell.*", "cleaned")
+    def rows_of(df: DataFrame, cleaned: int) -> DataFrame:
+        return df.where(F.col("encounter_id").isNotNull()).select(*CLEAN_COLUMNS, F.lit(cleaned).alias("cleaned"))
 
-    values = long_form(clean, 1).union(long_form(build_cleaned(raw), 0)).groupBy("encounter_id", "column_name", "value").agg(
-        F.sum("cleaned").alias("n"), (F.min("cleaned") == 0).alias("landed")
-    )
-    per_encounter = values.groupBy("encounter_id", "column_name").agg(
-        F.sum("n").alias("compared"), F.sum(F.when(~F.col("landed"), F.col("n")).otherwise(0)).alias("differing"), F.bool_or("landed").alias("landed")
+    rows = rows_of(clean, 1).union(rows_of(build_cleaned(raw), 0)).groupBy(*CLEAN_COLUMNS).agg(F.sum("cleaned").alias("n"), (F.min("cleaned") == 0).alias("landed"))
+    encounter = Window.partitionBy("encounter_id")
+    rows = rows.withColumns({"matched": F.bool_or("landed").over(encounter), "settled": F.bool_and("landed").over(encounter)}).where("matched")
+
+    def cell(name: F.Column, value: F.Column) -> F.Column:
+        return F.struct(name.cast("string").alias("column_name"), value.cast("string").alias("value"))
+
+    # Rows of settled encounters are summed up under no encounter and no column.
+    cells = F.when(F.col("settled"), F.array(cell(F.lit(None), F.lit(None)))).otherwise(F.array(*(cell(F.lit(c), F.col(c)) for c in columns)))
+    values = (
+        rows.select(F.when(~F.col("settled"), F.col("encounter_id")).alias("encounter_id"), "n", "landed", F.explode(cells).alias("cell"))
+        .groupBy("encounter_id", "cell.column_name", "cell.value")
+        .agg(F.sum("n").alias("n"), F.bool_or("landed").alias("landed"))
     )
-    counts = per_encounter.where("landed").groupBy("column_name").agg(F.sum("compared").alias("compared_rows"), F.sum("differing").alias("differing_rows"))
-    names = clean.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    counts = values.select("column_name", F.col("n").alias("compared_rows"), F.when(F.col("landed"), 0).otherwise(F.col("n")).alias("differing_rows"))
+    names = clean.sparkSession.createDataFrame([(c, 0, 0) for c in columns], "column_name string, compared_rows bigint, differing_rows bigint")
+    sums = counts.union(names).groupBy("column_name").agg(F.sum("compared_rows").alias("compared_rows"), F.sum("differing_rows").alias("differing_rows"))
+    settled = F.coalesce(F.sum(F.when(F.col("column_name").isNull(), F.col("compared_rows"))).over(Window.partitionBy()), F.lit(0))  # one row per column
     return (
-        names.join(counts, "column_name", "left")
-        .fillna(0)
+        sums.withColumn("compared_rows", F.col("compared_rows") + settled)
+        .where(F.col("column_name").isNotNull())
         .withColumn("differing_share", F.try_divide("differing_rows", "compared_rows"))
         .orderBy(_column_order(columns))
     )
