@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardstat.functions.measures import readmitted_within_30_days
 from wardstat.functions.text import trim_spaces
 from wardstat.plans.encounters import encounter_key
+from wardstat.sources.sinks import stage
 
 DIAGNOSES = ("diag_1", "diag_2", "diag_3")
 MEDICATIONS = ("metformin", "glipizide", "glyburide", "pioglitazone", "rosiglitazone", "insulin")
@@ -61,25 +62,31 @@ def diagnosis_patterns(raw: DataFrame, min_encounters: int = 30, min_per_10_000:
 
     Encounters with the same items are counted once, with their number. Sets grow by
     one item at a time, in order, and only frequent ones grow on: a set can't be more
-    frequent than the one it grew from. `adjusted_p` is the chance of at least as many
-    readmissions among as many random encounters, times the number of sets looked at.
+    frequent than the one it grew from. Between steps an encounter keeps, per frequent set
+    that it holds, the set's number and the items that may still follow. `adjusted_p` is the
+    chance of at least as many readmissions among as many random encounters, times the
+    number of sets looked at.
     """
-    baskets = encounter_items(raw).groupBy("items").agg(F.count(F.lit(1)).alias("n"), F.sum("readmitted").alias("r")).checkpoint()
+    baskets = stage(encounter_items(raw).groupBy("items").agg(F.count(F.lit(1)).alias("n"), F.sum("readmitted").alias("r")), "item-sets")
     total, readmitted = baskets.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("r"), F.lit(0))).first()
     enough = max(min_encounters, -(-total * min_per_10_000 // 10_000))
 
     frequent = []
-    held = baskets.select("items", "n", "r", F.array().cast("array<string>").alias("pattern"), F.lit(0).alias("next"))
+    held = baskets.select(F.lit(0).cast("bigint").alias("grew_from"), F.col("items").alias("rest"), "n", "r")
     while True:
-        rest = F.slice("items", F.col("next") + 1, F.size("items"))
-        grown = held.select("items", "n", "r", "pattern", "next", F.posexplode(rest).alias("skipped", "item")).select(
-            "items", "n", "r", F.array_append("pattern", F.col("item")).alias("pattern"), (F.col("next") + F.col("skipped") + 1).alias("next")
-        )
-        counted = grown.groupBy("pattern").agg(F.sum("n").alias("encounters"), F.sum("r").alias("readmit_30_day_count")).where(F.col("encounters") >= enough).checkpoint()
+        grown = held.select("grew_from", "rest", "n", "r", F.posexplode("rest").alias("skipped", "item")).withColumn("rest", F.slice("rest", F.col("skipped") + 2, F.size("rest")))
+        counted = grown.groupBy("grew_from", "item").agg(F.sum("n").alias("encounters"), F.sum("r").alias("readmit_30_day_count")).where(F.col("encounters") >= enough)
+        if frequent:
+            shorter = frequent[-1].select(F.col("number").alias("grew_from"), "pattern")
+            counted = counted.join(shorter, "grew_from").withColumn("pattern", F.array_append("pattern", F.col("item")))
+        else:
+            counted = counted.withColumn("pattern", F.array("item"))
+        counted = stage(counted.withColumn("number", F.monotonically_increasing_id()), "frequent-sets")
         frequent.append(counted)
         if counted.isEmpty():
             break
-        held = grown.join(counted, "pattern", "left_semi").checkpoint()
+        numbers = counted.select("grew_from", "item", "number")
+        held = stage(grown.where(F.size("rest") > 0).join(numbers, ["grew_from", "item"]).select(F.col("number").alias("grew_from"), "rest", "n", "r"), "held-sets")
 
     found = reduce(DataFrame.union, frequent[1:] or frequent)
     tested = found.count()
