@@ -7,11 +7,14 @@ import random
 from collections import Counter
 from itertools import combinations
 from math import comb
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import BASE_TIME, raw_rows
 from wardstat.plans.patterns import DIAGNOSES, MEDICATIONS, chance_of_at_least, diagnosis_patterns
+from wardstat.session import shared_dir
 
 
 def exact_chance(hits, drawn, marked, total):
@@ -56,5 +59,14 @@ def test_patterns_match_a_direct_count(spark):
         assert r.adjusted_p == pytest.approx(min(1, len(rows) * exact_chance(r.readmit_30_day_count, r.encounters, readmitted, len(latest))), rel=1e-7)
 
 
+def test_steps_keep_only_items_that_may_follow(spark):
+    """Made-up lines, all with the same four items: after the first step three at most are left, and one set has none to come."""
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    diagnosis_patterns(raw_rows(spark, [{"insulin": "Up"}] * 40), min_encounters=30)
+    kept = [spark.read.parquet(str(p)).select(F.size("rest").alias("left")).collect() for p in set(folder.iterdir()) - before if p.name.startswith("held-sets")]
+    assert sorted(sorted({r.left for r in rows}) for rows in kept) == [[], [1], [1, 2], [1, 2, 3]]
+
+
 def test_no_lines_give_no_patterns(spark):
     assert diagnosis_patterns(raw_rows(spark, [])).count() == 0
