@@ -6,6 +6,7 @@ import random
 from hashlib import sha256
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def shingle_set(text):
     return frozenset(tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))) if words else frozenset()
 
 
-def components(sets):
+def components(sets, percent=90):
     root = {d: d for d in sets}
 
     def find(d):
@@ -34,7 +35,7 @@ def components(sets):
 
     for a, b in combinations(sets, 2):
         both = len(sets[a] & sets[b])
-        if both and 100 * both >= 90 * len(sets[a] | sets[b]):
+        if both and 100 * both >= percent * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             root[high] = low
     return {d: find(d) for d in sets}
@@ -68,6 +69,37 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch):
     assert {d: r.component_id for d, r in found.items()} == components(sets)
 
 
+def test_documents_linked_by_less_overlap_match_all_pairs(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(50)]
+    texts = [" ".join(rng.choice(base) if rng.random() < rate else w for w in base) for rate in (0, 0.05, 0.1, 0.2, 0.5) for _ in range(6)]
+    rows = [(i, None, None, None, t) for i, t in enumerate(texts)]
+    found = {r.doc_id: r.component_id for r in jaccard.similar_document_classes(table(spark, rows), percent=60).collect()}
+    assert found == components({i: shingle_set(t) for i, t in enumerate(texts)}, 60)
+
+
+def test_sets_that_overlap_enough_share_the_key_of_a_part():
+    rng = np.random.default_rng(5)
+    for size in [9, 10, 18, 19, 27, 100, *rng.integers(9, 3000, 300)]:
+        whole = np.unique(rng.integers(0, 1 << 63, int(size), np.uint64) * np.uint64(2))
+        spare = len(whole) * 10 // 100  # shingles that only one of the two has, at most
+        lost = rng.permutation(len(whole))[:spare]
+        mine = rng.random(spare) < rng.choice([0, 0.5, 1])
+        one, other = np.delete(whole, lost[mine]), np.delete(whole, lost[~mine])
+        if spare:
+            assert set(jaccard.part_keys(one, 90)) & set(jaccard.part_keys(other, 90))
+
+
+def test_documents_that_share_common_passages_are_not_compared(spark):
+    """Each has 12 of 60 passages: no shingle is rare, but no two documents are alike."""
+    rng = random.Random(4)
+    passages = [" ".join(f"p{p}w{i}" for i in range(60)) for p in range(60)]
+    rows = [(i, None, None, None, " ".join(passages[p] for p in sorted(rng.sample(range(60), 12)))) for i in range(40)]
+    sets = jaccard.shingle_sets(table(spark, rows), "doc_id", "text", 3)
+    lists = jaccard._lists(sets, 90)
+    assert lists.groupBy(lists.columns[0]).count().where("count > 1").count() < 40
+
+
 def test_similar_documents_of_odd_rows(spark):
     rows = [(None, None, None, None, "a b c d"), (7, None, None, None, "a b c d"), (7, None, None, None, "a b c d"), (None, None, None, None, "p q r"), (None, None, None, None, None)]
     found = sorted(map(tuple, jaccard.similar_document_classes(table(spark, rows)).collect()), key=str)

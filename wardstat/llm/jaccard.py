@@ -1,19 +1,24 @@
 """Documents that share most of their word shingles, linked by signature trees.
 
-Two sets that overlap this much share one of their rarest shingles: one among the
-first few, if all sets are read in the same order, rare shingles first. So the
-sets are listed under each of those shingles, and linked ones meet in a list.
-
-Every list is a tree. A leaf holds a set's size and a bitmap of its shingles; a node
+Two sets that overlap this much differ in few shingles. Cut the range of hashes into
+one part more than that: in at least one part both hold exactly the same. So sets
+are listed under the content of each part, and linked ones meet in a list. Unlike
+single shingles, whole parts are rarely shared by chance, however common the words.
+If much less overlap is asked for, parts would be nearly empty; then sets are listed
+under their rarest shingles, of which linked ones share one.
+
+Every list is a tree. A leaf holds a set's size and bitmaps of its shingles; a node
 over up to sixteen others holds their range of sizes and their bitmaps combined
 by OR. All trees are traversed at once, from the roots down, by pairs of nodes.
 A pair is pruned if the sizes and the common bits leave no room for a large enough
-overlap. What reaches the leaves is compared shingle by shingle: first those in one
-eighth of the range of hashes, which is enough to part unlike sets, then all.
+overlap; two leaves, if they differ in too many bits. What passes is compared
+shingle by shingle: first those in one eighth of the range of hashes, which is
+enough to part unlike sets, then all.
 
 Groups of thousands of copies would still have to be compared pair by pair. But
-only what is connected matters. So neighbours in the lists are compared first, and
-nodes whose sets are all known to be connected to each other are pruned as well.
+only what is connected matters. So each list is compared with its smallest set id
+first, which is mostly the same one in all lists of a group, and nodes whose sets are
+all known to be connected to each other are pruned as well.
 """
 
 from __future__ import annotations
@@ -35,7 +40,11 @@ SHINGLE_WORDS, PERCENT = 3, 90
 LONGS, FAN_BITS = 8, 4
 #: Shingles are counted in this many classes, to tell common ones from rare ones.
 CLASS_BITS = 16
-#: Neighbours are compared within stretches of this many places of a list.
+#: From this percentage on, sets are listed by parts of the range of hashes, below it by rare shingles.
+PARTS_FROM = 85
+#: Where classes of sizes start. The sets of one class are cut into the same parts.
+SIZE_CLASSES = np.unique((1.2 ** np.arange(1, 200)).astype(np.int64))
+#: Neighbours are looked for within stretches of this many places of a list.
 STRETCH = 4096
 HEAD_END = np.uint64(1 << 61)
 WHOLE = "concat(head, tail)"
@@ -67,6 +76,12 @@ def _bitmap(found: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def _parities(found: np.ndarray) -> np.ndarray:
+    """A bitmap of which bits an odd number of shingles has: two sets differ in at least as many shingles as bits."""
+    counts = np.bincount((found % np.uint64(64 * LONGS)).astype(np.int64), minlength=64 * LONGS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _packed(found: np.ndarray) -> bytes:
     """The upper six bytes of each hash: enough to tell the shingles of two texts apart, in three quarters of the space."""
     return found.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
@@ -79,7 +94,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id, spare, bits, head, tail) of every row.
+    """(doc_id, n_shingles, set_id, spare, bits, parities, head, tail) of every row.
 
     `set_id` is a hash of the set and null if it is empty. `spare` is how many
     shingles share their bit with another of the set. `head` has the shingles in the
@@ -100,6 +115,7 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int
                 "set_id": pa.array(ids, pa.int64()),
                 "spare": pa.array([len(s) - int(np.bitwise_count(m.view(np.uint64)).sum()) for s, m in zip(sets, maps)], pa.int64()),
                 "bits": pa.array(list(maps), pa.list_(pa.int64())),
+                "parities": pa.array([_parities(s) for s in sets], pa.list_(pa.int64())),
                 "head": pa.array([_packed(s[: np.searchsorted(s, HEAD_END)]) if first else None for s, first in zip(sets, new)], pa.binary()),
                 "tail": pa.array([_packed(s[np.searchsorted(s, HEAD_END) :]) if first else None for s, first in zip(sets, new)], pa.binary()),
             }
@@ -107,7 +123,7 @@ def shingle_sets(docs: DataFrame, doc_id: str, text: str, words_per_shingle: int
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return stage(rows.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, set_id long, spare long, bits array<long>, head binary, tail binary"), "shingle-sets")
+    return stage(rows.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, set_id long, spare long, bits array<long>, parities array<long>, head binary, tail binary"), "shingle-sets")
 
 
 def _class_of(found: np.ndarray) -> np.ndarray:
@@ -131,36 +147,57 @@ def class_counts(sets: DataFrame) -> np.ndarray:
     return total
 
 
-def _lists(sets: DataFrame, percent: int) -> DataFrame:
-    """(shingle, set_id, size): every set under its rarest shingles, mostly without those that no other set is listed under.
+def rare_shingles(found: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """The rarest shingles of a set, one of which every linked set has.
 
     Linked sets share at least `percent` of either one's shingles. So the share that a
     set may have for itself, and one shingle more, can't all be missing from the other.
     """
-    counts = sets.sparkSession.sparkContext.broadcast(class_counts(sets))
+    first = len(found) - -(-percent * len(found) // 100) + 1
+    return found[np.lexsort((found, counts[_class_of(found)]))[:first]]
+
+
+def part_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """A key for what a set (sorted hashes) holds in each part of the range of hashes; linked sets share a key.
+
+    The smaller of two linked sets has n shingles, so they differ in at most
+    n * (100 - percent) / percent. The class of its size sets the number of parts; a set
+    gets keys for each class that a smaller set linked to it may be in.
+    """
+    low, high = np.searchsorted(SIZE_CLASSES, [-(-percent * len(found) // 100), len(found)], "right").tolist()
+    sums = np.append(np.zeros(1, np.uint64), np.cumsum(_mixed(found * _ODD)))
+    keys = [np.zeros(0, np.uint64)]
+    for size_class in range(low, high + 1):
+        parts = int(SIZE_CLASSES[size_class] - 1) * (100 - percent) // percent + 1
+        if parts > 1:  # else linked sets are equal
+            borders = np.searchsorted(found, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
+            names = np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32)
+            keys.append(_mixed(np.diff(sums[np.concatenate([[0], borders, [len(found)]])]) + names * _ODD))
+    return np.concatenate(keys)
+
+
+def _lists(sets: DataFrame, percent: int) -> DataFrame:
+    """(key, set_id, size): every set under keys of which linked sets share one, mostly without those that no other set is listed under."""
+    counts = None if percent >= PARTS_FROM else sets.sparkSession.sparkContext.broadcast(class_counts(sets))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
-            posted, each = [], []
-            for value in batch.column(1):
-                found = _unpacked(value.as_py())
-                first = len(found) - -(-percent * len(found) // 100) + 1
-                posted.append(found[np.lexsort((found, counts.value[_class_of(found)]))[:first]].view(np.int64))
-                each.append((first, len(found)))
+            found = [_unpacked(value.as_py()) for value in batch.column(1)]
+            posted = [part_keys(f, percent) if counts is None else rare_shingles(f, percent, counts.value) for f in found]
             if posted:
-                times, sizes = np.array(each).T
+                times = [len(p) for p in posted]
                 ids = np.repeat(batch.column(0).to_numpy(), times)
-                yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(posted), "set_id": ids, "size": np.repeat(sizes, times)})
+                yield pa.RecordBatch.from_pydict({"key": np.concatenate(posted).view(np.int64), "set_id": ids, "size": np.repeat([len(f) for f in found], times)})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drop sorted rows that have a shingle to themselves, all but certainly; rows at a batch's ends stay."""
+        """Drop sorted rows that have a key to themselves, all but certainly; rows at a batch's ends stay."""
         for batch in batches:
             same = np.diff(batch.column(0).to_numpy()) == 0
             yield batch.filter(pa.array(np.append(True, same) | np.append(same, True)))
 
-    kinds = "shingle long, set_id long, size long"
+    kinds = "key long, set_id long, size long"
     posted = sets.where("head is not null").select("set_id", F.expr(WHOLE)).mapInArrow(post, kinds)
-    return posted.orderBy("shingle", "set_id").mapInArrow(shared, kinds).distinct()
+    return posted.orderBy("key", "set_id").mapInArrow(shared, kinds).distinct()
 
 
 def _room(a: Column, b: Column, percent: int) -> Column:
@@ -170,6 +207,13 @@ def _room(a: Column, b: Column, percent: int) -> Column:
     return sizes & ((F.least(a["spare"], b["spare"]) + common) * (100 + percent) >= (a["lo"] + b["lo"]) * percent)
 
 
+def _close(a: Column, b: Column, percent: int) -> Column:
+    """Whether sets a and b (lo: size, parities) can overlap enough: by their sizes, then by the bits in which they differ."""
+    differing = reduce(Column.__add__, (F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i])) for i in range(LONGS)))
+    sizes = (a["lo"] * 100 >= b["lo"] * percent) & (b["lo"] * 100 >= a["lo"] * percent)
+    return sizes & (differing * (100 + percent) <= (a["lo"] + b["lo"]) * (100 - percent))
+
+
 def _sifted(pairs: DataFrame, sets: DataFrame, part: Column, passes: Callable[[int, int, int, int, int], bool], name: str) -> DataFrame:
     """Those of `pairs` (a, b) for which `passes` holds: of the shingles in `part` that both and either have, and the sets' sizes."""
     wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
@@ -205,25 +249,25 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _sifted(_sifted(pairs, sets, F.col("head"), may_link, "likely-pairs"), sets, F.expr(WHOLE), link, "links")
 
 
-def _neighbours(lists: DataFrame) -> DataFrame:
-    """(a, b): sets of similar size that follow each other in a list."""
-    order = Window.partitionBy("shingle", F.floor(F.col("place") / STRETCH)).orderBy("place")
-    return lists.select(F.col("set_id").alias("a"), F.lead("set_id").over(order).alias("b")).where("b is not null").distinct()
+def _stars(lists: DataFrame) -> DataFrame:
+    """(a, b): the smallest set id of each list with every other one in it."""
+    smallest = lists.groupBy(F.col("key").alias("of_key")).agg(F.min("set_id").alias("a"))
+    return lists.join(smallest, F.col("key") == F.col("of_key")).where("a <> set_id").select("a", F.col("set_id").alias("b")).distinct()
 
 
 def _in_company(lists: DataFrame, percent: int) -> DataFrame:
     """Rows of lists of three and more with a neighbour of similar size; others can't be linked here. Shorter lists have been compared."""
-    order = Window.partitionBy("shingle", F.floor(F.col("place") / STRETCH)).orderBy("place")
+    order = Window.partitionBy("key", F.floor(F.col("place") / STRETCH)).orderBy("place")
     before = F.lag("size").over(order) * 100 >= F.col("size") * percent
     after = F.col("size") * 100 >= F.lead("size").over(order) * percent
     at_edge = (F.col("place") % STRETCH).isin(0, STRETCH - 1) & (F.col("group_size") > STRETCH)
     near = lists.where("group_size > 2").withColumn("near", at_edge | F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False)))
-    return near.where("near").select("shingle", "set_id", "size")
+    return near.where("near").select("key", "set_id", "size")
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
     alike = (F.count("part") == F.count(F.lit(1))) & (F.min("part") == F.max("part"))
-    return nodes.groupBy("shingle", F.shiftright("place", FAN_BITS).alias("place"), "height").agg(
+    return nodes.groupBy("key", F.shiftright("place", FAN_BITS).alias("place"), "height").agg(
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
         F.max("spare").alias("spare"),
@@ -235,41 +279,41 @@ def _parents(nodes: DataFrame) -> DataFrame:
 def _traverse(leaves: DataFrame, percent: int) -> DataFrame:
     """(a, b): sets not known to be connected that pass every node above them, over all trees at once.
 
-    `leaves` has shingle, place, height (of its tree), set_id, lo, hi, spare, bits
-    and part (the component known so far).
+    `leaves` has key, place, height (of its tree), set_id, lo, hi, spare, bits,
+    parities and part (the component known so far).
     """
     levels = [leaves]
     for level in range(1, leaves.agg(F.max("height")).first()[0] or 1):
         levels.append(stage(_parents(levels[-1].where(F.col("height") > level)), "nodes"))
     pairs = None
     for level in reversed(range(len(levels))):
-        roots = leaves.where((F.col("height") == level + 1) & (F.col("place") == 0)).select("shingle", F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"))
+        roots = leaves.where((F.col("height") == level + 1) & (F.col("place") == 0)).select("key", F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"))
         pairs = roots if pairs is None else pairs.union(roots)
-        one, other = (levels[level].select(F.col("shingle").alias(f"of_{n}"), F.shiftright("place", FAN_BITS).alias(f"up_{n}"), F.struct(*levels[level].columns).alias(n)) for n in "ab")
-        met = pairs.join(one, (F.col("shingle") == F.col("of_a")) & (F.col("x") == F.col("up_a"))).join(other, (F.col("shingle") == F.col("of_b")) & (F.col("y") == F.col("up_b")))
+        one, other = (levels[level].select(F.col("key").alias(f"of_{n}"), F.shiftright("place", FAN_BITS).alias(f"up_{n}"), F.struct(*levels[level].columns).alias(n)) for n in "ab")
+        met = pairs.join(one, (F.col("key") == F.col("of_a")) & (F.col("x") == F.col("up_a"))).join(other, (F.col("key") == F.col("of_b")) & (F.col("y") == F.col("up_b")))
         a, b = F.col("a"), F.col("b")
         in_order = a["place"] <= b["place"] if level else a["place"] < b["place"]
         connected = F.coalesce(a["part"] == b["part"], F.lit(False))
-        passed = met.where(in_order & ~connected & _room(a, b, percent))
+        passed = met.where(in_order & ~connected & (_room if level else _close)(a, b, percent))
         if not level:
             return passed.select(a["set_id"].alias("a"), b["set_id"].alias("b"))
-        pairs = stage(passed.select("shingle", a["place"].alias("x"), b["place"].alias("y")), "node-pairs")
+        pairs = stage(passed.select("key", a["place"].alias("x"), b["place"].alias("y")), "node-pairs")
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(node, root): the connected sets among `sets`, each with the smallest id it can reach."""
-    maps = sets.where("set_id is not null").select(F.col("set_id").alias("map_id"), F.struct(F.col("n_shingles").alias("lo"), F.col("n_shingles").alias("hi"), "spare", "bits").alias("map"))
+    maps = sets.where("set_id is not null").select(F.col("set_id").alias("map_id"), F.struct(F.col("n_shingles").alias("lo"), F.col("n_shingles").alias("hi"), "spare", "bits", "parities").alias("map"))
     maps = stage(maps.dropDuplicates(["map_id"]), "bitmaps")
-    lists = numbered(_lists(sets, percent), "shingle", ["size", "set_id"], "lists")
-    near = _neighbours(lists)
+    lists = numbered(_lists(sets, percent), "key", ["size", "set_id"], "lists")
+    near = _stars(lists)
     near = near.join(maps.toDF("id", "one"), F.col("a") == F.col("id")).select("a", "b", "one").join(maps.toDF("id", "other"), F.col("b") == F.col("id"))
-    links = _links(near.where(_room(F.col("one"), F.col("other"), percent)), sets, percent)
+    links = _links(near.where(_close(F.col("one"), F.col("other"), percent)), sets, percent)
     parts = connected_components(links)
 
-    longer = _in_company(lists, percent).join(parts, F.col("set_id") == F.col("node"), "left").select("shingle", "set_id", "size", F.coalesce("root", "set_id").alias("part"))
-    longer = numbered(longer, "shingle", ["part", "size", "set_id"], "lists")
+    longer = _in_company(lists, percent).join(parts, F.col("set_id") == F.col("node"), "left").select("key", "set_id", "size", F.coalesce("root", "set_id").alias("part"))
+    longer = numbered(longer, "key", ["part", "size", "set_id"], "lists")
     height = F.ceil(F.round(F.log2("group_size"), 9) / FAN_BITS).alias("height")
-    leaves = longer.join(maps, F.col("set_id") == F.col("map_id")).select("shingle", "place", height, "set_id", "part", "map.*")
+    leaves = longer.join(maps, F.col("set_id") == F.col("map_id")).select("key", "place", height, "set_id", "part", "map.*")
     return connected_components(links.union(_links(_traverse(stage(leaves, "leaves"), percent), sets, percent)))
 
 
