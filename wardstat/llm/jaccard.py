@@ -200,18 +200,11 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
     return posted.orderBy("key", "set_id").mapInArrow(shared, kinds).distinct()
 
 
-def _room(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets under nodes a and b (lo, hi, spare, bits) can overlap enough: by their sizes, then by their common bits."""
-    common = reduce(Column.__add__, (F.bit_count(a["bits"][i].bitwiseAND(b["bits"][i])) for i in range(LONGS)))
-    sizes = (a["hi"] * 100 >= b["lo"] * percent) & (b["hi"] * 100 >= a["lo"] * percent)
-    return sizes & ((F.least(a["spare"], b["spare"]) + common) * (100 + percent) >= (a["lo"] + b["lo"]) * percent)
-
-
 def _close(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets a and b (lo: size, parities) can overlap enough: by their sizes, then by the bits in which they differ."""
+    """Whether sets a and b (size, parities) can overlap enough: by their sizes, then by the bits in which they differ."""
     differing = reduce(Column.__add__, (F.bit_count(a["parities"][i].bitwiseXOR(b["parities"][i])) for i in range(LONGS)))
-    sizes = (a["lo"] * 100 >= b["lo"] * percent) & (b["lo"] * 100 >= a["lo"] * percent)
-    return sizes & (differing * (100 + percent) <= (a["lo"] + b["lo"]) * (100 - percent))
+    sizes = (a["size"] * 100 >= b["size"] * percent) & (b["size"] * 100 >= a["size"] * percent)
+    return sizes & (differing * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent))
 
 
 def _sifted(pairs: DataFrame, sets: DataFrame, part: Column, passes: Callable[[int, int, int, int, int], bool], name: str) -> DataFrame:
@@ -276,33 +269,72 @@ def _parents(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _passing(met: DataFrame, percent: int, leaves: bool) -> DataFrame:
+    """(key, a, b): the pairs of nodes that can hold linked sets not known to be connected, of all that `met`.
+
+    Each row of `met` has a key and the children of two nodes (`one`, `other`). Inner nodes are
+    compared by their common bits, leaves by the bits in which they differ.
+    """
+
+    def columns(children: pa.ListArray) -> dict[str, np.ndarray]:
+        nodes = children.flatten()
+        found = {name: nodes.field(name) for name in ("name", "place", "lo", "hi", "spare", "part")}
+        bits = nodes.field("bits").flatten().to_numpy().view(np.uint64).reshape(-1, LONGS)
+        return {k: v.fill_null(0).to_numpy() for k, v in found.items()} | {"bits": bits, "alike": found["part"].is_valid().to_numpy(zero_copy_only=False)}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_small_batches(batches):
+            a, b = columns(batch.column(1)), columns(batch.column(2))
+            many_a, many_b = (batch.column(i).value_lengths().to_numpy().astype(np.int64) for i in (1, 2))
+            times = many_a * many_b
+            row = np.repeat(np.arange(len(times)), times)
+            nth = np.arange(len(row)) - np.repeat(np.cumsum(times) - times, times)
+            i, j = (np.cumsum(many_a) - many_a)[row] + nth // many_b[row], (np.cumsum(many_b) - many_b)[row] + nth % many_b[row]
+            ok = a["place"][i] < b["place"][j] if leaves else a["place"][i] <= b["place"][j]
+            ok &= ~(a["alike"][i] & b["alike"][j] & (a["part"][i] == b["part"][j]))
+            ok &= (a["hi"][i] * 100 >= b["lo"][j] * percent) & (b["hi"][j] * 100 >= a["lo"][i] * percent)
+            row, i, j = row[ok], i[ok], j[ok]
+            least = a["lo"][i] + b["lo"][j]
+            if leaves:
+                differing = np.bitwise_count(a["bits"][i] ^ b["bits"][j]).sum(axis=1, dtype=np.int64)
+                ok = differing * (100 + percent) <= least * (100 - percent)
+            else:
+                common = np.bitwise_count(a["bits"][i] & b["bits"][j]).sum(axis=1, dtype=np.int64)
+                ok = (np.minimum(a["spare"][i], b["spare"][j]) + common) * (100 + percent) >= least * percent
+            keys = batch.column(0).to_numpy()[row[ok]]
+            yield pa.RecordBatch.from_pydict({"key": keys, "a": a["name"][i[ok]], "b": b["name"][j[ok]]})
+
+    return met.mapInArrow(compare, "key long, a long, b long")
+
+
 def _traverse(leaves: DataFrame, percent: int) -> DataFrame:
     """(a, b): sets not known to be connected that pass every node above them, over all trees at once.
 
     `leaves` has key, place, height (of its tree), set_id, lo, hi, spare, bits,
-    parities and part (the component known so far).
+    parities and part (the component known so far). Nodes that pass meet with all their
+    children in one row, so a pair of nodes costs one row, not one for each pair below it.
     """
     levels = [leaves]
     for level in range(1, leaves.agg(F.max("height")).first()[0] or 1):
         levels.append(stage(_parents(levels[-1].where(F.col("height") > level)), "nodes"))
     pairs = None
     for level in reversed(range(len(levels))):
-        roots = leaves.where((F.col("height") == level + 1) & (F.col("place") == 0)).select("key", F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"))
+        roots = leaves.where((F.col("height") == level + 1) & (F.col("place") == 0)).select("key", F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b"))
         pairs = roots if pairs is None else pairs.union(roots)
-        one, other = (levels[level].select(F.col("key").alias(f"of_{n}"), F.shiftright("place", FAN_BITS).alias(f"up_{n}"), F.struct(*levels[level].columns).alias(n)) for n in "ab")
-        met = pairs.join(one, (F.col("key") == F.col("of_a")) & (F.col("x") == F.col("up_a"))).join(other, (F.col("key") == F.col("of_b")) & (F.col("y") == F.col("up_b")))
-        a, b = F.col("a"), F.col("b")
-        in_order = a["place"] <= b["place"] if level else a["place"] < b["place"]
-        connected = F.coalesce(a["part"] == b["part"], F.lit(False))
-        passed = met.where(in_order & ~connected & (_room if level else _close)(a, b, percent))
-        if not level:
-            return passed.select(a["set_id"].alias("a"), b["set_id"].alias("b"))
-        pairs = stage(passed.select("key", a["place"].alias("x"), b["place"].alias("y")), "node-pairs")
+        name, bits = (F.col("place"), F.col("bits")) if level else (F.col("set_id"), F.col("parities"))
+        node = F.struct(name.alias("name"), "place", "lo", "hi", "spare", "part", bits.alias("bits"))
+        children = levels[level].groupBy("key", F.shiftright("place", FAN_BITS).alias("up")).agg(F.collect_list(node).alias("children"))
+        one, other = children.toDF("of_one", "up_one", "one"), children.toDF("of_other", "up_other", "other")
+        met = pairs.join(one, (F.col("key") == F.col("of_one")) & (F.col("a") == F.col("up_one"))).join(other, (F.col("key") == F.col("of_other")) & (F.col("b") == F.col("up_other")))
+        pairs = _passing(met.select("key", "one", "other"), percent, leaves=not level)
+        if level:
+            pairs = stage(pairs, "node-pairs")
+    return pairs.select("a", "b")
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """(node, root): the connected sets among `sets`, each with the smallest id it can reach."""
-    maps = sets.where("set_id is not null").select(F.col("set_id").alias("map_id"), F.struct(F.col("n_shingles").alias("lo"), F.col("n_shingles").alias("hi"), "spare", "bits", "parities").alias("map"))
+    maps = sets.where("set_id is not null").select(F.col("set_id").alias("map_id"), F.struct(F.col("n_shingles").alias("size"), "spare", "bits", "parities").alias("map"))
     maps = stage(maps.dropDuplicates(["map_id"]), "bitmaps")
     lists = numbered(_lists(sets, percent), "key", ["size", "set_id"], "lists")
     near = _stars(lists)
@@ -313,7 +345,7 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     longer = _in_company(lists, percent).join(parts, F.col("set_id") == F.col("node"), "left").select("key", "set_id", "size", F.coalesce("root", "set_id").alias("part"))
     longer = numbered(longer, "key", ["part", "size", "set_id"], "lists")
     height = F.ceil(F.round(F.log2("group_size"), 9) / FAN_BITS).alias("height")
-    leaves = longer.join(maps, F.col("set_id") == F.col("map_id")).select("key", "place", height, "set_id", "part", "map.*")
+    leaves = longer.join(maps, F.col("set_id") == F.col("map_id")).select("key", "place", height, "set_id", "part", F.col("map.size").alias("lo"), F.col("map.size").alias("hi"), "map.spare", "map.bits", "map.parities")
     return connected_components(links.union(_links(_traverse(stage(leaves, "leaves"), percent), sets, percent)))
 
 
