@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from wardstat.llm import jaccard, merkle, repeats
@@ -100,6 +101,29 @@ def test_documents_that_share_common_passages_are_not_compared(spark):
     assert lists.groupBy(lists.columns[0]).count().where("count > 1").count() < 40
 
 
+def test_only_sets_to_be_compared_are_shuffled(spark):
+    ids = [xxhash.xxh64_intdigest(str(i)) - (1 << 63) for i in range(20_000)]
+    sets = spark.createDataFrame([(i,) for i in ids], "set_id long")
+    pairs = spark.createDataFrame(list(zip(ids[:300], ids[300:600])), "a long, b long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        marked = jaccard._marked(sets, pairs)
+        found = [r.set_id for r in marked.collect()]
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert set(ids[:600]) <= set(found) and len(found) < 620
+
+
+def test_repeated_sets_are_listed_once(spark):
+    words = [f"w{i}" for i in range(80)]
+    rows = [(i, None, None, None, " ".join([*words[:-1], f"x{i % 3}"])) for i in range(9)]
+    sets = jaccard.shingle_sets(table(spark, rows).repartition(9, "doc_id"), "doc_id", "text", 3)
+    listed = jaccard._lists(sets.union(sets), 90)
+    assert listed.count() == listed.distinct().count() > 0
+
+
 def test_similar_documents_of_odd_rows(spark):
     rows = [(None, None, None, None, "a b c d"), (7, None, None, None, "a b c d"), (7, None, None, None, "a b c d"), (None, None, None, None, "p q r"), (None, None, None, None, None)]
     found = sorted(map(tuple, jaccard.similar_document_classes(table(spark, rows)).collect()), key=str)

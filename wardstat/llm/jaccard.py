@@ -44,6 +44,8 @@ CLASS_BITS = 16
 PARTS_FROM = 85
 #: Where classes of sizes start. The sets of one class are cut into the same parts.
 SIZE_CLASSES = np.unique((1.2 ** np.arange(1, 200)).astype(np.int64))
+#: Sets to be compared are marked in a bitmap of this many longs, whatever their number.
+MARKS = 1 << 18
 #: Neighbours are looked for within stretches of this many places of a list.
 STRETCH = 4096
 HEAD_END = np.uint64(1 << 61)
@@ -190,14 +192,19 @@ def _lists(sets: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"key": np.concatenate(posted).view(np.int64), "set_id": ids, "size": np.repeat([len(f) for f in found], times)})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Drop sorted rows that have a key to themselves, all but certainly; rows at a batch's ends stay."""
+        """Drop sorted rows that are repeated and, all but certainly, those that have a key to themselves; rows at a batch's ends stay."""
+        last = None
         for batch in batches:
-            same = np.diff(batch.column(0).to_numpy()) == 0
-            yield batch.filter(pa.array(np.append(True, same) | np.append(same, True)))
+            rows = np.column_stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])
+            new = np.append(last is None or (rows[:1] != last).any(), (rows[1:] != rows[:-1]).any(axis=1))
+            last = rows[-1:]
+            same = np.diff(rows[new, 0]) == 0
+            if new.any():
+                yield batch.filter(pa.array(new)).filter(pa.array(np.append(True, same) | np.append(same, True)))
 
     kinds = "key long, set_id long, size long"
     posted = sets.where("head is not null").select("set_id", F.expr(WHOLE)).mapInArrow(post, kinds)
-    return posted.orderBy("key", "set_id").mapInArrow(shared, kinds).distinct()
+    return posted.orderBy("key", "set_id").mapInArrow(shared, kinds)
 
 
 def _close(a: Column, b: Column, percent: int) -> Column:
@@ -207,11 +214,21 @@ def _close(a: Column, b: Column, percent: int) -> Column:
     return sizes & (differing * (100 + percent) <= (a["size"] + b["size"]) * (100 - percent))
 
 
+def _marked(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of `sets` that `pairs` (a, b) name, and a few others that share a bit with them.
+
+    The marks are small enough for every task, so the other sets' shingles are never shuffled.
+    """
+    word = F.shiftright("set_id", 6).bitwiseAND(F.lit(MARKS - 1))
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id"))
+    marks = named.groupBy(word.alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(set_id & 63 as int)))").alias("marks"))
+    return sets.join(F.broadcast(marks), (word == F.col("word")) & (F.expr("bit_get(marks, cast(set_id & 63 as int))") == 1), "left_semi")
+
+
 def _sifted(pairs: DataFrame, sets: DataFrame, part: Column, passes: Callable[[int, int, int, int, int], bool], name: str) -> DataFrame:
     """Those of `pairs` (a, b) for which `passes` holds: of the shingles in `part` that both and either have, and the sets' sizes."""
-    wanted = pairs.select(F.col("a").alias("wanted")).union(pairs.select("b")).distinct()
-    found = sets.where("head is not null").select("set_id", F.struct(F.col("n_shingles").alias("size"), part.alias("part")).alias("set"))
-    found = found.join(wanted, F.col("set_id") == F.col("wanted"), "left_semi").dropDuplicates(["set_id"])
+    found = _marked(sets.where("head is not null"), pairs).select("set_id", F.struct(F.col("n_shingles").alias("size"), part.alias("part")).alias("set"))
+    found = found.dropDuplicates(["set_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches):
