@@ -166,6 +166,13 @@ def test_history_has_one_open_version_per_encounter(spark, versions):
     assert got[0].valid_to == got[1].valid_from
 
 
+def test_history_of_many_lines_is_sorted_in_more_tasks(spark, versions, monkeypatch):
+    monkeypatch.setattr(encounters, "LINES_PER_TASK", 10)
+    many = versions.drop("encounter_id").crossJoin(spark.range(100).select(F.col("id").cast("string").alias("encounter_id")))
+    tasks = encounters.encounter_history(many).groupBy(F.spark_partition_id()).count()
+    assert tasks.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_sender_shares(spark, versions):
     landing = spark.createDataFrame([(1, "a"), (2, "a"), (4, "b")], "file_id bigint, sender string")
     assert [tuple(r) for r in audits.sender_data_quality(versions, landing).collect()] == [
