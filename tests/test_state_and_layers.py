@@ -173,6 +173,13 @@ def test_history_of_many_lines_is_sorted_in_more_tasks(spark, versions, monkeypa
     assert tasks.count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_history_parts_are_not_merged_into_larger_ones(spark, versions, monkeypatch):
+    monkeypatch.setattr(encounters, "LINES_PER_TASK", 100)
+    lines = versions.limit(1).drop("encounter_id").crossJoin(spark.range(700).select(F.col("id").cast("string").alias("encounter_id")))
+    parts = [r["count"] for r in encounters.encounter_history(lines).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 700 and max(parts) < 150
+
+
 def test_sender_shares(spark, versions):
     landing = spark.createDataFrame([(1, "a"), (2, "a"), (4, "b")], "file_id bigint, sender string")
     assert [tuple(r) for r in audits.sender_data_quality(versions, landing).collect()] == [

@@ -235,12 +235,11 @@ def encounter_history(raw: DataFrame) -> DataFrame:
     """Every version of each encounter with the period it was in force: until the encounter's next later ingest time.
 
     Lines are shuffled once, by encounter, for both steps. There are more tasks the more
-    lines there are, so that none has to sort more than about `LINES_PER_TASK`.
+    lines there are, so that none has to sort more than about `LINES_PER_TASK`. Their number
+    is always given: without it, adaptive execution merges parts by their compressed size.
     """
-    valid = valid_raw_lines(raw).select(*cleaned_columns(raw), "file_id", "ingested_at")
-    tasks = raw.count() // LINES_PER_TASK + 1
-    usual = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    valid = valid.repartition(tasks, "encounter_id") if tasks > usual else valid.repartition("encounter_id")
+    tasks = max(raw.count() // LINES_PER_TASK + 1, raw.sparkSession.sparkContext.defaultParallelism)
+    valid = valid_raw_lines(raw).select(*cleaned_columns(raw), "file_id", "ingested_at").repartition(tasks, "encounter_id")
     values = [c for c in CLEAN_COLUMNS if c != "encounter_id"]
     versions = valid.groupBy("encounter_id", "ingested_at").agg(F.max(F.struct("file_id", *values)).alias("v"))
     following = F.lead("ingested_at").over(Window.partitionBy("encounter_id").orderBy("ingested_at"))
